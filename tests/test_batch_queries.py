@@ -66,3 +66,8 @@ MEDIUM = ["build_final_features", "compound_risk", "income_penalty", "route_summ
 def test_medium(spark, medium, name):
     sql, ordered = {c[0]: (c[1], c[2]) for c in CASES}[name]
     assert_matches(getattr(Q, name)(spark, medium), medium, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows(spark, odd, name, sql, ordered):
+    assert_matches(getattr(Q, name)(spark, odd), odd, sql, ordered=ordered)
