@@ -125,3 +125,23 @@ def route_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     return spark.read.parquet(os.path.join(out_dir, "reports_parquet", "route_summary")).orderBy(
         F.desc("avg_efficiency"), "context_segment"
     )
+
+
+def upsert_final_features(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
+    """Merge the deliveries into a stored ``final_features`` half-year by half-year.
+
+    The last batch is merged a second time, which must change nothing; the
+    stored table is returned.
+    """
+    from monsoon.operators.upsert import SnapshotTable, merge_batch
+
+    deliveries = layers.raw(spark, data_dir, "deliveries")
+    weather = layers.processed_weather(spark, data_dir)
+    flood = layers.cleaned_flood(spark, data_dir)
+    market = layers.processed_market(spark, data_dir)
+    half = F.concat(F.year("createdAt"), F.lit("-H"), F.when(F.month("createdAt") <= 6, 1).otherwise(2))
+    batches = [r[0] for r in deliveries.select(half.alias("b")).distinct().orderBy("b").collect()]
+    table = SnapshotTable(spark, table_root)
+    for b in batches + batches[-1:]:
+        merge_batch(table, deliveries.filter(half == b), weather, flood, market)
+    return table.read()

@@ -494,3 +494,17 @@ FROM located
 WHERE temperature IS NOT NULL AND weathercode IS NOT NULL AND times IS NOT NULL AND precip IS NOT NULL
   AND (pos = 0 OR precip[pos] IS NOT NULL)
 """
+
+_KEPT_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["deliveredAt", "orderStatus"]
+    + [c.strip() for c in ("createdAt, expectedDeliveryTime, " + _ORDER_REST).split(",") if c.strip() not in ("orderStatus",)]
+)
+
+UPSERT_FINAL_FEATURES_SQL = (
+    "\nWITH\nkept_deliveries AS (\n  SELECT * EXCLUDE (k) FROM (\n    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
+    + _KEPT_ORDER
+    + ") AS k FROM deliveries\n  ) WHERE k = 1\n),\n"
+    + LAYERS_SQL.replace("\nWITH\n", "", 1).replace("  FROM deliveries\n", "  FROM kept_deliveries\n", 1)
+    + f"SELECT {_FINAL_COLUMNS} FROM final_features"
+)

@@ -179,3 +179,7 @@ def eta_delta_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.flatten_weather_responses(layers.raw(spark, data_dir, "weather_responses"))
+
+
+def upsert_final_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.upsert_final_features(spark, data_dir, config.run_dir(spark, "final_features_table"))
