@@ -67,3 +67,74 @@ def flood_hotspots_by_district(flood: DataFrame) -> DataFrame:
             F.max("depth_cm").alias("max_depth_cm"),
         )
     )
+
+
+# Heat-map cells are squares of this many degrees (about 1.1 km at the city's latitude).
+HEATMAP_CELL_DEG = 0.01
+# Depth (cm) bounds of the heat-map intensity levels: below 10 low, below 30 medium, else high.
+HEATMAP_LEVELS = ((10, "low"), (30, "medium"))
+
+
+def _cell_of(c, size: float):
+    """South-west corner of the cell holding coordinate ``c`` (cells per degree is whole)."""
+    per_degree = round(1 / size)
+    return F.floor(F.col(c) * F.lit(per_degree)) / F.lit(per_degree)
+
+
+def _cell(c, size: float):
+    return _cell_of(c, size).alias(f"cell_{c}")
+
+
+def catalog_cells(catalog: DataFrame, size: float = HEATMAP_CELL_DEG) -> DataFrame:
+    """Flood-prone catalog points per heat-map cell, with their highest nominal severity."""
+    rank = F.when(F.col("nominal_severity") == "high", 3).when(F.col("nominal_severity") == "medium", 2).when(
+        F.col("nominal_severity") == "low", 1
+    )
+    cells = catalog.select(
+        _cell_of("latitude", size).alias("cell_lat"),
+        _cell_of("longitude", size).alias("cell_lng"),
+        rank.alias("rank"),
+    )
+    agg = cells.groupBy("cell_lat", "cell_lng").agg(
+        F.count(F.lit(1)).alias("catalog_points"), F.max("rank").alias("rank")
+    )
+    label = F.when(F.col("rank") == 3, "high").when(F.col("rank") == 2, "medium").when(F.col("rank") == 1, "low")
+    return agg.select("cell_lat", "cell_lng", "catalog_points", label.alias("catalog_severity"))
+
+
+def flood_heatmap(flood: DataFrame, catalog: DataFrame, size: float = HEATMAP_CELL_DEG, window: str = "1 hour") -> DataFrame:
+    """Flood intensity per map cell and local hour, with the catalog points of the cell.
+
+    ``flood`` is cleaned reports (local ``timestamp``); on a stream, give it a
+    watermark on ``timestamp`` and each hour's cells are emitted once it passes.
+    The catalog is a fixed list of points checked to its expected size, so its
+    per-cell table is broadcast.
+    """
+    level = None
+    for bound, label in HEATMAP_LEVELS:
+        level = F.when(F.col("max_depth_cm") < bound, label) if level is None else level.when(
+            F.col("max_depth_cm") < bound, label
+        )
+    level = level.otherwise("high")
+    cells = (
+        flood.filter(F.col("timestamp").isNotNull())
+        .groupBy(F.window("timestamp", window).alias("w"), _cell("lat", size), _cell("lng", size))
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.avg("depth_cm").alias("avg_depth_cm"),
+            F.max("depth_cm").alias("max_depth_cm"),
+        )
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("cell_lat"),
+            F.col("cell_lng"),
+            "reports",
+            round_half_up(F.col("avg_depth_cm"), 2).alias("avg_depth_cm"),
+            "max_depth_cm",
+        )
+        .withColumn("intensity_level", level)
+    )
+    return cells.join(F.broadcast(catalog_cells(catalog, size)), ["cell_lat", "cell_lng"], "left").select(
+        "window_start", "cell_lat", "cell_lng", "reports", "avg_depth_cm", "max_depth_cm", "intensity_level",
+        F.coalesce("catalog_points", F.lit(0)).alias("catalog_points"), "catalog_severity",
+    )

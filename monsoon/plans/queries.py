@@ -183,3 +183,23 @@ def flatten_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_final_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_jobs.upsert_final_features(spark, data_dir, config.run_dir(spark, "final_features_table"))
+
+
+# Composite scores and the flood heat map.
+
+def weather_impact_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators.impact import weather_impact_score as score
+
+    return score(hourly_context(spark, data_dir))
+
+
+def estimated_driver_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    from monsoon.operators.impact import estimated_driver_income as income
+
+    return income(layers.features(spark, data_dir))
+
+
+def live_flood_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map over all flood reports (the state a live run reaches once every hour closed)."""
+    catalog = Q.check_catalog_shape(layers.raw(spark, data_dir, "flood_points"))
+    return fl.flood_heatmap(layers.cleaned_flood(spark, data_dir), catalog)
