@@ -98,38 +98,46 @@ def _batch_writer(orders_path: str, quarantine_path: str):
         spark = batch.sparkSession
         text = jsontext.utf8("value")
         usable = jsontext.is_json_object(text) & jsontext.decode_object(text, ORDER_FIELDS)["order_id"].isNotNull()
-        bad = batch.filter(~usable).select(
+        # One folder per micro-batch: a replayed batch overwrites its own rows.
+        batch.filter(~usable).select(
             "message_id", "kafka_timestamp", F.col("value").cast("string").alias("value")
-        )
-        seen_bad = _existing(spark, quarantine_path, "message_id")
-        if seen_bad is not None:
-            bad = bad.join(seen_bad, "message_id", "left_anti")
-        bad.write.mode("append").parquet(quarantine_path)
+        ).write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch_id={batch_id}"))
         fresh = _earliest_per_order(decode_orders(batch.filter(usable)))
-        seen = _existing(spark, orders_path, "order_id")
+        fresh = fresh.withColumn("order_date", F.to_date("createdAt")).persist()
+        # A re-delivered order carries the same creation time, so only the
+        # stored partitions of this batch's order dates can hold its id.
+        dates = [r.order_date for r in fresh.select("order_date").distinct().collect()]
+        seen = _stored_ids(spark, orders_path, dates)
         if seen is not None:
             fresh = fresh.join(seen, "order_id", "left_anti")
-        fresh.write.mode("append").parquet(orders_path)
+        fresh.write.mode("append").partitionBy("order_date").parquet(orders_path)
+        fresh.unpersist()
 
     return write
 
 
-def _existing(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+def _stored_ids(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).select(key).distinct()
+        stored = spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    known = [d for d in dates if d is not None]
+    wanted = F.col("order_date").isin(*known) if known else F.lit(False)
+    if any(d is None for d in dates):
+        wanted = wanted | F.col("order_date").isNull()
+    return stored.filter(wanted).select("order_id").distinct()
 
 
 def ingest_order_topic(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start the topic intake: decoded orders to ``<out_dir>/orders``, malformed
-    messages to ``<out_dir>/quarantine``.
+    """Start the topic intake: decoded orders to ``<out_dir>/orders`` (partitioned
+    by order date), malformed messages to ``<out_dir>/quarantine``.
 
     Each micro-batch keeps the earliest message per id and appends only ids
-    not yet in the table, so a replayed batch after a restart writes nothing
-    twice. Returns the started query.
+    not yet stored, checking just the stored partitions of its own order
+    dates, so a replayed batch after a restart writes nothing twice and the
+    check does not grow with the table. Returns the started query.
     """
     writer = records.writeStream.foreachBatch(
         _batch_writer(os.path.join(out_dir, "orders"), os.path.join(out_dir, "quarantine"))

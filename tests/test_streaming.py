@@ -118,7 +118,7 @@ def test_intake_restart_takes_nothing_twice(spark, small):
     cp = os.path.join(out, "cp")
     for _ in range(2):
         ingest.ingest_order_topic(topics.recorded_topic_stream(spark, small, "order_messages"), out, cp).awaitTermination()
-    orders = spark.read.parquet(os.path.join(out, "orders"))
+    orders = spark.read.parquet(os.path.join(out, "orders")).drop("order_date")
     assert orders.count() == orders.select("order_id").distinct().count() > 0
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantine.count() == quarantine.select("message_id").distinct().count()
