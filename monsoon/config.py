@@ -49,9 +49,14 @@ STREAM_JOIN_SECONDS = 600
 #: Event-time watermark of both live topics.
 STREAM_WATERMARK = "10 minutes"
 
+#: Salts of the live join: orders spread over this many keys per time bucket,
+#: readings are copied to each. Raise it with the live order rate.
+STREAM_JOIN_SALTS = 4
+
 #: Context tables (one row per hour or so) are broadcast to the order table when
-#: their checked row count is at most this; otherwise the join shuffles.
-MAX_BROADCAST_CONTEXT_ROWS = 1_000_000
+#: their checked row count is at most this (57 years of hourly rows); otherwise
+#: the join shuffles on the hour key.
+MAX_BROADCAST_CONTEXT_ROWS = 500_000
 
 
 @dataclass(frozen=True)

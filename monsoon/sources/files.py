@@ -53,3 +53,11 @@ def csv_part_file(path: str) -> str | None:
     """The data file of a one-file CSV written by ``csv_report_sink`` (local paths)."""
     parts = sorted(glob.glob(os.path.join(path, "part-*.csv")))
     return parts[0] if parts else None
+
+
+def csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read one of the four raw CSV feeds (``deliveries``, ``weather_hourly``,
+    ``flood_reports``, ``market_snapshots``) with its fixed schema."""
+    from monsoon.schemas import CSV_FEEDS
+
+    return csv_scan(spark, path, CSV_FEEDS[feed])

@@ -82,7 +82,7 @@ PAIR_COLUMNS = (
 
 
 def pair_orders_with_readings(
-    orders: DataFrame, readings: DataFrame, salts: int = 4, seconds: int = config.STREAM_JOIN_SECONDS
+    orders: DataFrame, readings: DataFrame, salts: int = config.STREAM_JOIN_SALTS, seconds: int = config.STREAM_JOIN_SECONDS
 ) -> DataFrame:
     """Every (order message, reading message) pair at most ``seconds`` apart, bounds included.
 
@@ -95,7 +95,7 @@ def pair_orders_with_readings(
 
 
 def unmatched_orders(
-    orders: DataFrame, readings: DataFrame, salts: int = 4, seconds: int = config.STREAM_JOIN_SECONDS
+    orders: DataFrame, readings: DataFrame, salts: int = config.STREAM_JOIN_SALTS, seconds: int = config.STREAM_JOIN_SECONDS
 ) -> DataFrame:
     """Order messages with an event time but no reading within ``seconds``.
 

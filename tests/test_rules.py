@@ -119,3 +119,15 @@ def test_haversine_one_degree_of_latitude(spark):
     got = [r[0] for r in df.select(haversine_m("a", "b", "c", "d")).collect()]
     assert got[0] == pytest.approx(111_195, rel=1e-3)
     assert got[1] == 0.0
+
+
+def test_catalog_shape_is_enforced(spark, small):
+    from monsoon.operators.quality import CatalogShapeError, flood_catalog_profile
+    from monsoon.plans import layers
+
+    catalog = layers.raw(spark, small, "flood_points")
+    assert flood_catalog_profile(catalog).count() > 0
+    with pytest.raises(CatalogShapeError):
+        flood_catalog_profile(catalog.limit(158))
+    with pytest.raises(CatalogShapeError):
+        flood_catalog_profile(catalog.drop("district"))

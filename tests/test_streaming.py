@@ -1,5 +1,6 @@
 """Streaming behaviour: restarts, watermark eviction, late data and stream-batch agreement."""
 
+import hashlib
 import os
 import tempfile
 from collections import Counter
@@ -129,3 +130,69 @@ def test_single_join_and_no_python_in_scoring_plan(spark, small):
     plan = score_pairs(jobs.live_pairs(spark, small, stream=False), terms)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Join") >= 1
+
+
+def test_scoring_service_writes_output_and_refreshes_view(spark, small):
+    terms = model_jobs.trained_terms(spark, small)
+    root = tempfile.mkdtemp(prefix="svc-")
+    out, view = jobs.start_scoring_service(
+        topics.recorded_topic_stream(spark, small, "order_messages"),
+        topics.recorded_topic_stream(spark, small, "weather_readings"),
+        terms,
+        os.path.join(root, "cp"),
+        output_folder=os.path.join(root, "scored"),
+        view_format="memory",
+        view_seconds=1,
+    )
+    try:
+        out.processAllAvailable()
+        view.processAllAvailable()
+        scored = spark.read.parquet(os.path.join(root, "scored"))
+        seen = spark.sql("SELECT * FROM live_eta_view")
+        assert scored.count() == seen.count() > 0
+        assert seen.columns == ["order_id", "context", "eta_min"]
+    finally:
+        out.stop()
+        view.stop()
+
+
+def test_unmatched_and_counts_streams_emit_final_rows_only(spark, medium):
+    out = tempfile.mkdtemp(prefix="final-")
+    jobs.start_unmatched_orders(spark, medium, out).awaitTermination()
+    jobs.start_context_counts(spark, medium, out).awaitTermination()
+    unmatched = {tuple(r) for r in spark.read.parquet(os.path.join(out, "unmatched")).collect()}
+    assert unmatched <= {tuple(r) for r in jobs.unmatched(spark, medium).collect()}
+    counts = {tuple(r) for r in spark.read.parquet(os.path.join(out, "context_counts")).collect()}
+    assert counts and counts <= {tuple(r) for r in jobs.scored_context_counts(spark, medium).collect()}
+
+
+def test_file_intake_takes_only_order_files_once(spark):
+    folder = tempfile.mkdtemp(prefix="drop-")
+    files = {
+        # Made-up order files as a sender would drop them.
+        "order_1.json": '{"order_id": "ORF-1", "createdAt": "2024-12-01T00:00:00+00:00", "distance_km": 2.5, "serviceType": "3h"}',
+        "order_2.json": '{"createdAt": "bad time", "traffic_congestion_index": null}',
+        "order_3.json": '{"order_id": "ORF-3", "distance_km": 4',
+        "order_4.json.tmp": '{"order_id": "ORF-4"}',
+        ".order_5.json.swp": '{"order_id": "ORF-5"}',
+        "order_6.json": "",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(text)
+    before = {n: os.path.getmtime(os.path.join(folder, n)) for n in files}
+    out = tempfile.mkdtemp(prefix="intake-")
+    for _ in range(2):
+        events = ingest.order_event_value(ingest.parse_order_files(ingest.order_file_stream(spark, folder)))
+        jobs.run_to_table(events, out, "events")
+    rows = {r.order_id: r for r in spark.read.parquet(os.path.join(out, "events")).collect()}
+    assert set(rows) == {"ORF-1", "F-" + hashlib.md5(rows_path(rows, "order_2.json").encode()).hexdigest()}
+    assert rows_path(rows, "order_2.json") and rows["F-" + hashlib.md5(rows_path(rows, "order_2.json").encode()).hexdigest()].createdAt is not None
+    one = rows["ORF-1"]
+    assert one.traffic_congestion_index == 0.0 and one.distance_km == 2.5 and one.weight is None
+    assert '"order_id":"ORF-1"' in one.value
+    assert {n: os.path.getmtime(os.path.join(folder, n)) for n in files} == before
+
+
+def rows_path(rows, name):
+    return next(r.file_path for r in rows.values() if r.file_path.endswith("/" + name))
