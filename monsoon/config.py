@@ -78,9 +78,15 @@ SESSION_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job relies on; returns the session."""
+    """Apply the runtime settings every job relies on; returns the session.
+
+    Listing many partition folders (the date-partitioned feature table) runs
+    as one Spark job with at most one task per core, not one per folder.
+    """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
     return spark
 
 

@@ -133,7 +133,7 @@ def upsert_final_features(spark: SparkSession, data_dir: str, table_root: str) -
     The last batch is merged a second time, which must change nothing; the
     stored table is returned.
     """
-    from monsoon.operators.upsert import SnapshotTable, merge_batch
+    from monsoon.operators.upsert import PartitionedSnapshotTable, merge_batch
 
     deliveries = layers.raw(spark, data_dir, "deliveries")
     weather = layers.processed_weather(spark, data_dir)
@@ -141,7 +141,7 @@ def upsert_final_features(spark: SparkSession, data_dir: str, table_root: str) -
     market = layers.processed_market(spark, data_dir)
     half = F.concat(F.year("createdAt"), F.lit("-H"), F.when(F.month("createdAt") <= 6, 1).otherwise(2))
     batches = [r[0] for r in deliveries.select(half.alias("b")).distinct().orderBy("b").collect()]
-    table = SnapshotTable(spark, table_root)
+    table = PartitionedSnapshotTable(spark, table_root)
     for b in batches + batches[-1:]:
         merge_batch(table, deliveries.filter(half == b), weather, flood, market)
     return table.read()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duck import assert_matches
-from monsoon.operators.upsert import SnapshotTable, merge_batch
+from monsoon.operators.clean import clean_orders
+from monsoon.operators.upsert import PartitionedSnapshotTable, kept_versions, merge_batch
 from monsoon.plans import expected_sql as X
 from monsoon.plans import layers
 from monsoon.plans import queries as Q
@@ -23,7 +24,7 @@ def _context(spark, d):
 
 def test_remerge_is_idempotent_and_failed_merge_keeps_previous(spark, small):
     deliveries = layers.raw(spark, small, "deliveries")
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="ff-"))
+    table = PartitionedSnapshotTable(spark, tempfile.mkdtemp(prefix="ff-"))
     merge_batch(table, deliveries, *_context(spark, small))
     before = sorted(tuple(r) for r in table.read().collect())
     v = merge_batch(table, deliveries, *_context(spark, small))
@@ -41,7 +42,7 @@ def test_later_version_replaces_earlier(spark, small):
     deliveries = layers.raw(spark, small, "deliveries")
     one = deliveries.filter(F.col("deliveredAt").isNotNull()).limit(1).cache()
     oid = one.first().id
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="ff-"))
+    table = PartitionedSnapshotTable(spark, tempfile.mkdtemp(prefix="ff-"))
     merge_batch(table, one, *_context(spark, small))
     newer = one.withColumn("deliveredAt", F.col("deliveredAt") + F.expr("INTERVAL 1 HOUR")).withColumn(
         "orderStatus", F.lit("returned")
@@ -52,3 +53,24 @@ def test_later_version_replaces_earlier(spark, small):
     # An older version arriving afterwards does not win.
     merge_batch(table, one, *_context(spark, small))
     assert {r.orderStatus for r in table.read().filter(F.col("id") == oid).collect()} == {"returned"}
+
+
+def test_merge_rewrites_only_touched_dates_and_moves_versions(spark, small):
+    deliveries = layers.raw(spark, small, "deliveries")
+    table = PartitionedSnapshotTable(spark, tempfile.mkdtemp(prefix="ff-"))
+    merge_batch(table, deliveries, *_context(spark, small))
+    first = table.manifest()
+    one = deliveries.filter(F.col("deliveredAt").isNotNull()).limit(1).cache()
+    row = one.first()
+    # A made-up later version of one order, re-dated to another day.
+    moved = one.withColumn("createdAt", F.col("createdAt") + F.expr("INTERVAL 3 DAYS")).withColumn(
+        "deliveredAt", F.col("deliveredAt") + F.expr("INTERVAL 3 DAYS")
+    )
+    merge_batch(table, moved, *_context(spark, small))
+    second = table.manifest()
+    changed = {p for p in second if second[p] != first.get(p)} | (set(first) - set(second))
+    assert 1 <= len(changed) <= 2
+    rows = table.read().filter(F.col("id") == row.id).collect()
+    assert rows and {r.deliveredAt for r in rows} == {r.deliveredAt for r in rows[:1]}
+    expected = layers.features(spark, small, orders=clean_orders(kept_versions(deliveries.unionByName(moved))))
+    assert table.read().count() == expected.count()
