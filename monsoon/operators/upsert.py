@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,8 @@ class PartitionedSnapshotTable:
 
     def _write_manifest(self, version: int, partitions: dict[str, int]) -> None:
         final = self._path(os.path.join(self.root, "_manifests", f"{version:06d}.json"))
-        tmp = self._path(os.path.join(self.root, "_manifests", f".{version:06d}.json.tmp"))
-        out = self._fs.create(tmp, True)
+        tmp = self._path(os.path.join(self.root, "_manifests", f".{version:06d}-{uuid.uuid4().hex}.json.tmp"))
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps({"version": version, "partitions": partitions}, sort_keys=True), "utf-8"))
         finally:

@@ -1,8 +1,9 @@
 """Batch jobs that write the processed layers and the report files.
 
-Each job takes the raw-table folder and an output folder, replaces what it
-writes there, and returns the written table read back. Errors propagate, so
-a failed report fails the run.
+Each job takes the raw-table folder and a fresh output folder for the run,
+writes its layers there, and returns the written table read back; a newer
+run's folder replaces an older one as the current layer, and nothing is ever
+deleted. Errors propagate, so a failed report fails the run.
 
 One-file CSV copies go through a single task; they are written only for
 tables of bounded size (weather, market, reports, the inspection slice).
@@ -24,7 +25,7 @@ from monsoon.sources.files import csv_report_sink, parquet_sink
 
 
 def _csv_parallel(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    df.write.mode("errorifexists").option("header", "true").csv(path)
     return path
 
 

@@ -25,8 +25,12 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the Parquet dataset at ``path`` with ``df``; returns ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet dataset at ``path``; returns ``path``.
+
+    Existing data is never removed: writing to a path that holds data fails.
+    Jobs write each run to a fresh folder, and the newest run is the current layer.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -34,14 +38,14 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def csv_report_sink(df: DataFrame, path: str) -> str:
-    """Replace ``path`` with a one-file CSV with a header.
+    """Write a one-file CSV with a header at the new path ``path``.
 
     Meant for reports and inspection slices only: the single file is written
     by one task, which is fine for a few thousand rows and wrong for a fact table.
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", "true")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)

@@ -99,25 +99,35 @@ def _batch_writer(orders_path: str, quarantine_path: str):
         spark = batch.sparkSession
         text = jsontext.utf8("value")
         usable = jsontext.is_json_object(text) & jsontext.decode_object(text, ORDER_FIELDS)["order_id"].isNotNull()
-        # One folder per micro-batch: a replayed batch overwrites its own rows.
-        batch.filter(~usable).select(
-            "message_id", "kafka_timestamp", F.col("value").cast("string").alias("value")
-        ).write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch_id={batch_id}"))
+        bad = batch.filter(~usable).select(
+            "message_id",
+            "kafka_timestamp",
+            F.col("value").cast("string").alias("value"),
+            F.to_date("kafka_timestamp").alias("arrival_date"),
+        ).persist()
+        # A replayed batch finds its messages already stored under their arrival dates.
+        arrival = [r.arrival_date for r in bad.select("arrival_date").distinct().collect()]
+        seen_bad = _stored_keys(spark, quarantine_path, "message_id", "arrival_date", arrival)
+        if seen_bad is not None:
+            bad = bad.join(seen_bad, "message_id", "left_anti")
+        bad.write.mode("append").partitionBy("arrival_date").parquet(quarantine_path)
         fresh = _earliest_per_order(decode_orders(batch.filter(usable)))
         fresh = fresh.withColumn("order_date", F.to_date("createdAt")).persist()
         # A re-delivered order carries the same creation time, so only the
         # stored partitions of this batch's order dates can hold its id.
         dates = [r.order_date for r in fresh.select("order_date").distinct().collect()]
-        seen = _stored_ids(spark, orders_path, dates)
+        seen = _stored_keys(spark, orders_path, "order_id", "order_date", dates)
         if seen is not None:
             fresh = fresh.join(seen, "order_id", "left_anti")
         fresh.write.mode("append").partitionBy("order_date").parquet(orders_path)
         fresh.unpersist()
+        bad.unpersist()
 
     return write
 
 
-def _stored_ids(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
+def _stored_keys(spark: SparkSession, path: str, key: str, partition: str, dates: list) -> DataFrame | None:
+    """Distinct ``key`` values stored in the given date partitions of ``path``."""
     try:
         stored = spark.read.parquet(path)
     except Exception as err:
@@ -125,10 +135,10 @@ def _stored_ids(spark: SparkSession, path: str, dates: list) -> DataFrame | None
             return None
         raise
     known = [d for d in dates if d is not None]
-    wanted = F.col("order_date").isin(*known) if known else F.lit(False)
+    wanted = F.col(partition).isin(*known) if known else F.lit(False)
     if any(d is None for d in dates):
-        wanted = wanted | F.col("order_date").isNull()
-    return stored.filter(wanted).select("order_id").distinct()
+        wanted = wanted | F.col(partition).isNull()
+    return stored.filter(wanted).select(key).distinct()
 
 
 def ingest_order_topic(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
