@@ -355,3 +355,32 @@ def peak_hour_delay(features: DataFrame) -> DataFrame:
             _late_rate().alias("late_rate_pct"),
         )
     )
+
+
+def flood_prone_area_lateness(features: DataFrame, catalog_cells: DataFrame) -> DataFrame:
+    """Lateness of express orders delivered into map cells holding a flood-prone point.
+
+    ``catalog_cells`` is one row per heat-map cell with catalog points (a few
+    hundred rows at most, from a catalog checked to its fixed size), so it is
+    broadcast and each order finds its cell with an equi-join on the cell corner.
+    """
+    from monsoon.operators.flood import HEATMAP_CELL_DEG, _cell_of
+
+    cells = F.broadcast(
+        catalog_cells.select("cell_lat", "cell_lng", F.lit(True).alias("flood_prone_area"))
+    )
+    rows = express(features).select(
+        "delay_min",
+        "is_late",
+        L.risk_segment().alias("risk_segment"),
+        _cell_of("receiverLat", HEATMAP_CELL_DEG).alias("cell_lat"),
+        _cell_of("receiverLng", HEATMAP_CELL_DEG).alias("cell_lng"),
+    )
+    joined = rows.join(cells, ["cell_lat", "cell_lng"], "left").withColumn(
+        "flood_prone_area", F.coalesce("flood_prone_area", F.lit(False))
+    )
+    return joined.groupBy("flood_prone_area", "risk_segment").agg(
+        F.count(F.lit(1)).alias("orders"),
+        round_half_up(F.avg("delay_min"), 2).alias("avg_delay_min"),
+        _late_rate().alias("late_rate_pct"),
+    )

@@ -508,3 +508,14 @@ UPSERT_FINAL_FEATURES_SQL = (
     + LAYERS_SQL.replace("\nWITH\n", "", 1).replace("  FROM deliveries\n", "  FROM kept_deliveries\n", 1)
     + f"SELECT {_FINAL_COLUMNS} FROM final_features"
 )
+
+FLOOD_PRONE_AREA_LATENESS_SQL = LAYERS_SQL + f"""
+, prone AS (
+  SELECT DISTINCT floor(latitude * 100) / 100 AS cell_lat, floor(longitude * 100) / 100 AS cell_lng FROM flood_points
+)
+SELECT coalesce(p.cell_lat IS NOT NULL, false) AS flood_prone_area, e.risk_segment, count(*) AS orders,
+       {_r('avg(e.delay_min)', 2)} AS avg_delay_min, {_r('sum(e.is_late) / count(*) * 100', 2)} AS late_rate_pct
+FROM express e
+LEFT JOIN prone p ON floor(e.receiverLat * 100) / 100 = p.cell_lat AND floor(e.receiverLng * 100) / 100 = p.cell_lng
+GROUP BY ALL
+"""

@@ -203,3 +203,9 @@ def live_flood_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map over all flood reports (the state a live run reaches once every hour closed)."""
     catalog = Q.check_catalog_shape(layers.raw(spark, data_dir, "flood_points"))
     return fl.flood_heatmap(layers.cleaned_flood(spark, data_dir), catalog)
+
+
+def flood_prone_area_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Express lateness inside versus outside map cells with flood-prone catalog points."""
+    catalog = Q.check_catalog_shape(layers.raw(spark, data_dir, "flood_points"))
+    return R.flood_prone_area_lateness(layers.features(spark, data_dir), fl.catalog_cells(catalog))

@@ -50,6 +50,7 @@ CASES = [
     ("flood_catalog_profile", X.FLOOD_CATALOG_PROFILE_SQL, False),
     ("eta_delta_feed", X.ETA_DELTA_FEED_SQL, True),
     ("flatten_weather_responses", X.FLATTEN_WEATHER_RESPONSES_SQL, False),
+    ("flood_prone_area_lateness", X.FLOOD_PRONE_AREA_LATENESS_SQL, False),
 ]
 
 
