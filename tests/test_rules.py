@@ -17,6 +17,7 @@ def one_col(spark, values, ddl, expr):
 
 
 def test_flexible_utc_text(spark):
+    # Made-up timestamp texts; several are malformed on purpose.
     got = one_col(
         spark,
         ["2024-01-06 17:00:00", "2024-01-06T17:00:00Z", "2024-01-06 17:00", "06/01/2024 17:00:00",
@@ -29,6 +30,7 @@ def test_flexible_utc_text(spark):
 
 
 def test_strict_utc_text(spark):
+    # Made-up texts: one exact, one without seconds, one with a zone suffix.
     got = one_col(spark, ["2024-01-06 17:00:00", "2024-01-06 17:00", "2023-04-16 08:30:00+07"], "string",
                   tp.parse_strict_utc_text("v"))
     assert got == [dt.datetime(2024, 1, 6, 17, 0), None, None]
@@ -52,6 +54,7 @@ def test_heavy_rain_flag(spark):
 
 
 def test_flood_filters(spark):
+    # Made-up flood reports at the box edges, with odd source spellings.
     rows = [
         ("a", 10.4, 106.5, None, "iot"), ("b", 11.2, 106.5, True, None), ("c", 10.39, 106.5, True, "iot"),
         ("d", None, 106.5, True, "iot"), ("e", 10.8, 106.5, False, "news"), ("f", 10.8, 106.5, None, "news"),
@@ -66,6 +69,7 @@ def test_congestion_and_fees(spark):
     idx = [1.99, 2.0, 4.0, 6.0, 8.0, None]
     assert one_col(spark, idx, "double", L.congestion_level("v")) == [
         "free_flow", "normal", "congested", "heavy", "gridlock", "gridlock"]
+    # A made-up market snapshot with no congestion index and rain.
     raw = spark.createDataFrame(
         [("2024-01-01 00:00:00", 21000, None, 20.0, 20000, 100.0, 1, 1, 1, 1, 2)],
         "timestamp string, fuel_price_vnd_liter long, traffic_congestion_index double, avg_vehicle_speed_kmh double, "
@@ -86,6 +90,7 @@ def test_rain_levels_and_peak_and_stream_context(spark):
 
 
 def test_segmentations_disagree_as_designed(spark):
+    # Made-up hours: a flood with light rain, and a dry thunderstorm hour.
     rows = [(1, 1.0, 1, "Light Rain"), (0, 1.0, 0, "Thunderstorm")]
     df = spark.createDataFrame(rows, "has_flood int, prcp_mm double, is_heavy_rain int, condition_label string")
     got = df.select(L.risk_segment(), L.economic_context(), L.spatial_context()).collect()

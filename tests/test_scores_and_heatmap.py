@@ -33,6 +33,7 @@ def test_driver_income_by_hand(spark):
         "actual_duration_min double, delivery_fee_avg_vnd long, traffic_congestion_index double, rain_flag int, "
         "prcp_mm double, flood_avg_depth_cm double"
     )
+    # Made-up orders with their hour's context.
     rows = [
         ("a", "3h", 0, 0, 10000.0, 50.0, 20000, 9.0, 1, 0.0, 0.0),   # gridlock and rain: 20000 * 1.5 * 1.2
         ("b", "5h", 1, 1, 0.0, 0.0, 25000, 3.0, 0, 25.0, 60.0),     # zero distance and duration: no ratios
