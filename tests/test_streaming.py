@@ -196,3 +196,19 @@ def test_file_intake_takes_only_order_files_once(spark):
 
 def rows_path(rows, name):
     return next(r.file_path for r in rows.values() if r.file_path.endswith("/" + name))
+
+
+def test_intake_result_does_not_depend_on_batching(spark, medium):
+    folder = tempfile.mkdtemp(prefix="topics-")
+    split_topic(medium, "order_messages", folder, time_bounds(medium, 4), 0, 4)
+    four = tempfile.mkdtemp(prefix="intake-")
+    ingest.ingest_order_topic(
+        topics.recorded_topic_stream(spark, folder, "order_messages", 1), four, os.path.join(four, "cp")
+    ).awaitTermination()
+    one = tempfile.mkdtemp(prefix="intake-")
+    ingest.ingest_order_topic(
+        topics.recorded_topic_stream(spark, medium, "order_messages"), one, os.path.join(one, "cp")
+    ).awaitTermination()
+    a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(four, "orders")).drop("order_date").collect())
+    b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(one, "orders")).drop("order_date").collect())
+    assert a == b and a
