@@ -56,6 +56,46 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return df, False
 
 
+# Cached hourly context tables, by the plans and files they were built from.
+_CONTEXTS: dict[tuple, DataFrame] = {}
+
+
+def _inputs_fingerprint(frames: list[DataFrame]) -> tuple | None:
+    """Plans of ``frames`` plus path, size and modification time of every input file.
+
+    None when a frame has no input files (built in memory), which is never reused.
+    """
+    if any(not df.inputFiles() for df in frames):
+        return None
+    spark = frames[0].sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted({f for df in frames for f in df.inputFiles()}):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return (spark.sparkContext.applicationId, tuple(df.semanticHash() for df in frames), tuple(stats))
+
+
+def checked_context(weather: DataFrame, flood: DataFrame, market: DataFrame, max_rows: int) -> DataFrame:
+    """The hourly context, cached and size-checked once per unchanged input.
+
+    Reports run one after another in a session share the cached table instead
+    of rebuilding it; a change to any input file or plan builds a new one and
+    releases the old.
+    """
+    key = _inputs_fingerprint([weather, flood, market])
+    if key is not None and (key, max_rows) in _CONTEXTS:
+        return _CONTEXTS[(key, max_rows)]
+    context, _ = bounded_broadcast(hourly_context_rows(weather, flood_by_hour(flood), market), max_rows)
+    if key is not None:
+        for old in [k for k in _CONTEXTS if k[0][:2] == key[:2] or k[0][0] != key[0]]:
+            _CONTEXTS.pop(old).unpersist()
+        _CONTEXTS[(key, max_rows)] = context
+    return context
+
+
 def delivery_measures() -> list[Column]:
     """Durations, delay, lateness, calendar and rain level of a joined order row."""
     actual = F.round(tp.whole_seconds_between("createdAt", "deliveredAt") / 60, 2)
@@ -94,8 +134,6 @@ def final_features(
 
     ``flood`` is the cleaned flood layer; it is rolled up per hour here.
     """
-    context, _ = bounded_broadcast(
-        hourly_context_rows(weather, flood_by_hour(flood), market), max_broadcast_rows
-    )
+    context = checked_context(weather, flood, market, max_broadcast_rows)
     joined = orders.join(context, "hour_timestamp", "left")
     return add_measures(joined)
