@@ -66,3 +66,31 @@ def test_no_python_evaluation_anywhere(spark, small):
                  "validate_orders", "flatten_weather_responses", "hourly_context", "estimated_driver_income"):
         plan = _plan(getattr(Q, name)(spark, small))
         assert "PythonUDF" not in plan and "EvalPython" not in plan, name
+
+
+def test_context_is_rebuilt_when_an_input_file_changes(spark, small):
+    import shutil
+
+    from monsoon.operators import clean
+    from monsoon.operators.features import checked_context
+
+    folder = tempfile.mkdtemp(prefix="raw-")
+    for name in ("weather_hourly", "flood_reports", "market_snapshots"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+
+    def build():
+        w = clean.clean_weather(spark.read.parquet(os.path.join(folder, "weather_hourly.parquet")))
+        f = clean.clean_flood(spark.read.parquet(os.path.join(folder, "flood_reports.parquet")))
+        m = clean.clean_market(spark.read.parquet(os.path.join(folder, "market_snapshots.parquet")))
+        return checked_context(w, f, m, 500_000)
+
+    first = build()
+    assert build() is first
+    n = first.count()
+    # Replace the weather file with only its first 100 rows.
+    import pyarrow.parquet as pq
+
+    part = pq.read_table(os.path.join(small, "weather_hourly.parquet")).slice(0, 100)
+    pq.write_table(part, os.path.join(folder, "weather_hourly.parquet"))
+    second = build()
+    assert second is not first and second.count() < n
