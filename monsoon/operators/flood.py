@@ -115,7 +115,7 @@ def flood_heatmap(flood: DataFrame, catalog: DataFrame, size: float = HEATMAP_CE
         level = F.when(F.col("max_depth_cm") < bound, label) if level is None else level.when(
             F.col("max_depth_cm") < bound, label
         )
-    level = level.otherwise("high")
+    level = F.when(F.col("max_depth_cm").isNull(), F.lit(None).cast("string")).otherwise(level.otherwise("high"))
     cells = (
         flood.filter(F.col("timestamp").isNotNull())
         .groupBy(F.window("timestamp", window).alias("w"), _cell("lat", size), _cell("lng", size))

@@ -519,3 +519,63 @@ FROM express e
 LEFT JOIN prone p ON floor(e.receiverLat * 100) / 100 = p.cell_lat AND floor(e.receiverLng * 100) / 100 = p.cell_lng
 GROUP BY ALL
 """
+
+
+def _unit_sql(expr: str, saturation: float) -> str:
+    return f"least(greatest(coalesce({expr}, 0.0) / {saturation}, 0.0), 1.0)"
+
+
+_HOURLY_SELECT = HOURLY_CONTEXT_SQL[len(LAYERS_SQL):]
+
+WEATHER_IMPACT_SCORE_SQL = LAYERS_SQL + f"""
+, hourly AS ({_HOURLY_SELECT}),
+parts AS (
+  SELECT hour_timestamp, prcp_mm, flood_avg_depth_cm, traffic_congestion_index,
+         {_unit_sql('prcp_mm', 20.0)} AS r, {_unit_sql('flood_avg_depth_cm', 50.0)} AS f,
+         {_unit_sql('traffic_congestion_index', 10.0)} AS t
+  FROM hourly
+),
+scored AS (
+  SELECT *, {_r('100.0 * (0.4 * r + 0.35 * f + 0.25 * t)', 1)} AS impact_score FROM parts
+)
+SELECT hour_timestamp, prcp_mm, flood_avg_depth_cm, traffic_congestion_index,
+       {_r('r', 4)} AS rain_component, {_r('f', 4)} AS flood_component, {_r('t', 4)} AS traffic_component,
+       impact_score,
+       CASE WHEN impact_score < 25 THEN 'low' WHEN impact_score < 50 THEN 'moderate'
+            WHEN impact_score < 75 THEN 'high' ELSE 'severe' END AS impact_level
+FROM scored
+"""
+
+ESTIMATED_DRIVER_INCOME_SQL = LAYERS_SQL + f"""
+, priced AS (
+  SELECT id, serviceType, economic_context AS context_segment, shippingDistance / 1000 AS shipping_km,
+         actual_duration_min, traffic_congestion_index, prcp_mm, flood_avg_depth_cm,
+         {_r(f"delivery_fee_avg_vnd * CASE {_CONGESTION_CASE} WHEN 'gridlock' THEN 1.5 WHEN 'heavy' THEN 1.3 WHEN 'congested' THEN 1.1 ELSE 1.0 END * CASE WHEN rain_flag = 1 THEN 1.2 ELSE 1.0 END", 0)} AS income
+  FROM segmented
+)
+SELECT id, serviceType, context_segment, shipping_km, actual_duration_min, income AS estimated_driver_income_vnd,
+       {_r('CASE WHEN shipping_km > 0 THEN income / shipping_km END', 2)} AS income_per_km,
+       {_r('CASE WHEN actual_duration_min > 0 THEN income / actual_duration_min END', 2)} AS income_per_min,
+       {_r(f"100.0 * (0.35 * {_unit_sql('shipping_km', 20.0)} + 0.25 * {_unit_sql('traffic_congestion_index', 10.0)} + 0.2 * {_unit_sql('prcp_mm', 20.0)} + 0.2 * {_unit_sql('flood_avg_depth_cm', 50.0)})", 1)} AS route_difficulty_score
+FROM priced
+"""
+
+LIVE_FLOOD_HEATMAP_SQL = LAYERS_SQL + f"""
+, cells AS (
+  SELECT date_trunc('hour', "timestamp") AS window_start, floor(lat * 100) / 100 AS cell_lat,
+         floor(lng * 100) / 100 AS cell_lng, count(*) AS reports, {_r('avg(depth_cm)', 2)} AS avg_depth_cm,
+         max(depth_cm) AS max_depth_cm
+  FROM cleaned_flood WHERE "timestamp" IS NOT NULL GROUP BY ALL
+),
+catalog AS (
+  SELECT floor(latitude * 100) / 100 AS cell_lat, floor(longitude * 100) / 100 AS cell_lng, count(*) AS catalog_points,
+         max(CASE nominal_severity WHEN 'high' THEN 3 WHEN 'medium' THEN 2 WHEN 'low' THEN 1 END) AS rank
+  FROM flood_points GROUP BY ALL
+)
+SELECT c.window_start, c.cell_lat, c.cell_lng, c.reports, c.avg_depth_cm, c.max_depth_cm,
+       CASE WHEN c.max_depth_cm IS NULL THEN NULL WHEN c.max_depth_cm < 10 THEN 'low'
+            WHEN c.max_depth_cm < 30 THEN 'medium' ELSE 'high' END AS intensity_level,
+       coalesce(k.catalog_points, 0) AS catalog_points,
+       CASE k.rank WHEN 3 THEN 'high' WHEN 2 THEN 'medium' WHEN 1 THEN 'low' END AS catalog_severity
+FROM cells c LEFT JOIN catalog k ON c.cell_lat = k.cell_lat AND c.cell_lng = k.cell_lng
+"""

@@ -51,6 +51,9 @@ CASES = [
     ("eta_delta_feed", X.ETA_DELTA_FEED_SQL, True),
     ("flatten_weather_responses", X.FLATTEN_WEATHER_RESPONSES_SQL, False),
     ("flood_prone_area_lateness", X.FLOOD_PRONE_AREA_LATENESS_SQL, False),
+    ("weather_impact_score", X.WEATHER_IMPACT_SCORE_SQL, False),
+    ("estimated_driver_income", X.ESTIMATED_DRIVER_INCOME_SQL, False),
+    ("live_flood_heatmap", X.LIVE_FLOOD_HEATMAP_SQL, False),
 ]
 
 
