@@ -75,14 +75,14 @@ HEATMAP_CELL_DEG = 0.01
 HEATMAP_LEVELS = ((10, "low"), (30, "medium"))
 
 
-def _cell_of(c, size: float):
+def cell_of(c, size: float = HEATMAP_CELL_DEG):
     """South-west corner of the cell holding coordinate ``c`` (cells per degree is whole)."""
     per_degree = round(1 / size)
     return F.floor(F.col(c) * F.lit(per_degree)) / F.lit(per_degree)
 
 
 def _cell(c, size: float):
-    return _cell_of(c, size).alias(f"cell_{c}")
+    return cell_of(c, size).alias(f"cell_{c}")
 
 
 def catalog_cells(catalog: DataFrame, size: float = HEATMAP_CELL_DEG) -> DataFrame:
@@ -91,8 +91,8 @@ def catalog_cells(catalog: DataFrame, size: float = HEATMAP_CELL_DEG) -> DataFra
         F.col("nominal_severity") == "low", 1
     )
     cells = catalog.select(
-        _cell_of("latitude", size).alias("cell_lat"),
-        _cell_of("longitude", size).alias("cell_lng"),
+        cell_of("latitude", size).alias("cell_lat"),
+        cell_of("longitude", size).alias("cell_lng"),
         rank.alias("rank"),
     )
     agg = cells.groupBy("cell_lat", "cell_lng").agg(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monsoon.functions import labels as L
+from monsoon.operators.flood import cell_of
 from monsoon.functions.numeric import round_half_up, haversine_m, pearson, ratio_skipping_zero
 
 
@@ -364,8 +365,6 @@ def flood_prone_area_lateness(features: DataFrame, catalog_cells: DataFrame) ->
     hundred rows at most, from a catalog checked to its fixed size), so it is
     broadcast and each order finds its cell with an equi-join on the cell corner.
     """
-    from monsoon.operators.flood import HEATMAP_CELL_DEG, _cell_of
-
     cells = F.broadcast(
         catalog_cells.select("cell_lat", "cell_lng", F.lit(True).alias("flood_prone_area"))
     )
@@ -373,8 +372,8 @@ def flood_prone_area_lateness(features: DataFrame, catalog_cells: DataFrame) ->
         "delay_min",
         "is_late",
         L.risk_segment().alias("risk_segment"),
-        _cell_of("receiverLat", HEATMAP_CELL_DEG).alias("cell_lat"),
-        _cell_of("receiverLng", HEATMAP_CELL_DEG).alias("cell_lng"),
+        cell_of("receiverLat").alias("cell_lat"),
+        cell_of("receiverLng").alias("cell_lng"),
     )
     joined = rows.join(cells, ["cell_lat", "cell_lng"], "left").withColumn(
         "flood_prone_area", F.coalesce("flood_prone_area", F.lit(False))

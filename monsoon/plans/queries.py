@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from monsoon import config
-from monsoon.operators import feeds, flood as fl, quality as Q, reports as R
+from monsoon.operators import feeds, flood as fl, impact, quality as Q, reports as R
 from monsoon.plans import batch_jobs, layers
+from monsoon.sources.files import csv_report_sink, parquet_sink
 
 
 # Processed layers and the jobs that write them.
@@ -142,10 +145,6 @@ def duplicate_context_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine rows per (id, problem), written to a table and read back."""
-    import os
-
-    from monsoon.sources.files import csv_report_sink, parquet_sink
-
     out = config.run_dir(spark, "validate_orders")
     path = parquet_sink(Q.validate_orders(layers.raw(spark, data_dir, "deliveries")), os.path.join(out, "quarantine"))
     quarantine = spark.read.parquet(path)
@@ -188,15 +187,11 @@ def upsert_final_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Composite scores and the flood heat map.
 
 def weather_impact_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    from monsoon.operators.impact import weather_impact_score as score
-
-    return score(hourly_context(spark, data_dir))
+    return impact.weather_impact_score(hourly_context(spark, data_dir))
 
 
 def estimated_driver_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    from monsoon.operators.impact import estimated_driver_income as income
-
-    return income(layers.features(spark, data_dir))
+    return impact.estimated_driver_income(layers.features(spark, data_dir))
 
 
 def live_flood_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
