@@ -94,3 +94,13 @@ def test_context_is_rebuilt_when_an_input_file_changes(spark, small):
     pq.write_table(part, os.path.join(folder, "weather_hourly.parquet"))
     second = build()
     assert second is not first and second.count() < n
+
+
+def test_command_line_knows_every_query_and_writes_new_folders(spark, small):
+    from monsoon import cli
+
+    names = set(cli.available())
+    assert {"compound_risk", "train_eta_models", "stream_eta_scoring", "upsert_final_features"} <= names
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "compound_risk")
+    assert cli.main(["compound_risk", small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == Q.compound_risk(spark, small).count()
