@@ -24,11 +24,23 @@ class CatalogShapeError(ValueError):
     """The flood-point catalog has the wrong columns or row count."""
 
 
+def row_fingerprint(columns) -> "F.Column":
+    """SHA-256 of a lossless JSON rendering of ``columns``.
+
+    NULL fields are left out of the JSON, so two rows match exactly when all
+    their values match, NULL included; timestamps keep their microseconds.
+    """
+    text = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.sha2(text, 256)
+
+
 def validate_orders(deliveries: DataFrame) -> DataFrame:
     """One row per (id, problem) found in raw delivery rows.
 
-    Two grouped aggregates: identical rows first (NULL equals NULL in a
-    grouping key), then per id. Both are partially aggregated in each task.
+    Two grouped aggregates: identical rows first, then per id, both partially
+    aggregated in each task. Identical rows are grouped on the id and a
+    fingerprint of the other 17 columns, so the shuffle carries a short hash
+    instead of whole rows with their addresses and image links.
     """
     others = [c for c in ORDER_COLUMNS if c != "id"]
     missing_time = F.col("createdAt").isNull() | F.col("deliveredAt").isNull() | F.col(
@@ -38,7 +50,7 @@ def validate_orders(deliveries: DataFrame) -> DataFrame:
         F.col("senderLat").isNull() | F.col("senderLng").isNull()
         | F.col("receiverLat").isNull() | F.col("receiverLng").isNull()
     )
-    identical = deliveries.groupBy("id", *others).agg(
+    identical = deliveries.groupBy("id", row_fingerprint(others).alias("fingerprint")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.first(missing_time).alias("missing_time"),
         F.first(missing_coords).alias("missing_coords"),
