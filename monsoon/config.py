@@ -50,7 +50,8 @@ STREAM_JOIN_SECONDS = 600
 STREAM_WATERMARK = "10 minutes"
 
 #: Salts of the live join: orders spread over this many keys per time bucket,
-#: readings are copied to each. Raise it with the live order rate.
+#: readings are copied to each. Raise it with the live order rate through the
+#: session setting ``monsoon.stream.join.salts``.
 STREAM_JOIN_SALTS = 4
 
 #: Context tables (one row per hour or so) are broadcast to the order table when

@@ -212,3 +212,11 @@ def test_intake_result_does_not_depend_on_batching(spark, medium):
     a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(four, "orders")).drop("order_date").collect())
     b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(one, "orders")).drop("order_date").collect())
     assert a == b and a
+
+
+def test_pairs_do_not_depend_on_the_salt_count(spark, small):
+    orders = decode.order_rows(topics.recorded_topic(spark, small, "order_messages"))
+    readings = decode.weather_rows(topics.recorded_topic(spark, small, "weather_readings"))
+    one = sorted(tuple(r) for r in pair_orders_with_readings(orders, readings, salts=1).collect())
+    seven = sorted(tuple(r) for r in pair_orders_with_readings(orders, readings, salts=7).collect())
+    assert one == seven and one
