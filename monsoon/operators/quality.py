@@ -25,13 +25,17 @@ class CatalogShapeError(ValueError):
 
 
 def row_fingerprint(columns) -> "F.Column":
-    """SHA-256 of a lossless JSON rendering of ``columns``.
+    """64-bit hash of the values of ``columns`` and of which of them are NULL.
 
-    NULL fields are left out of the JSON, so two rows match exactly when all
-    their values match, NULL included; timestamps keep their microseconds.
+    The NULL bitmask keeps a NULL in one column from matching a NULL in
+    another. Rows are only ever compared within one order id, a handful of
+    versions, so a 64-bit hash leaves a collision chance far below one in a
+    billion billion.
     """
-    text = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-    return F.sha2(text, 256)
+    mask = F.lit(0)
+    for i, c in enumerate(columns):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    return F.xxhash64(mask, *[F.col(c) for c in columns])
 
 
 def validate_orders(deliveries: DataFrame) -> DataFrame:

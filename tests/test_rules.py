@@ -136,3 +136,14 @@ def test_catalog_shape_is_enforced(spark, small):
         flood_catalog_profile(catalog.limit(158))
     with pytest.raises(CatalogShapeError):
         flood_catalog_profile(catalog.drop("district"))
+
+
+def test_row_fingerprint_tells_null_positions_apart(spark):
+    from monsoon.operators.quality import row_fingerprint
+
+    # Made-up address pairs: the same text in swapped columns next to a NULL.
+    rows = [("x", None), (None, "x"), ("x", None), (None, None)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = [r[0] for r in df.select(row_fingerprint(["a", "b"])).collect()]
+    assert got[0] == got[2]
+    assert len({got[0], got[1], got[3]}) == 3
