@@ -30,11 +30,13 @@ ORDER_EVENT_COLUMNS = (
 
 
 def order_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """New ``order_*.json`` files of ``folder`` as a stream of (file_path, modified_at, content)."""
+    """New ``order_*.json`` files of ``folder`` and its subfolders as a stream of
+    (file_path, modified_at, content)."""
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", "order_*.json")
+        .option("recursiveFileLookup", "true")
         .load(folder)
     )
     return files.select(

@@ -177,6 +177,8 @@ def test_file_intake_takes_only_order_files_once(spark):
         ".order_5.json.swp": '{"order_id": "ORF-5"}',
         "order_6.json": "",
     }
+    files["p01/order_7.json"] = '{"order_id": "ORF-7", "createdAt": "2024-12-01T01:00:00Z"}'
+    os.makedirs(os.path.join(folder, "p01"))
     for name, text in files.items():
         with open(os.path.join(folder, name), "w") as out:
             out.write(text)
@@ -186,7 +188,7 @@ def test_file_intake_takes_only_order_files_once(spark):
         events = ingest.order_event_value(ingest.parse_order_files(ingest.order_file_stream(spark, folder)))
         jobs.run_to_table(events, out, "events")
     rows = {r.order_id: r for r in spark.read.parquet(os.path.join(out, "events")).collect()}
-    assert set(rows) == {"ORF-1", "F-" + hashlib.md5(rows_path(rows, "order_2.json").encode()).hexdigest()}
+    assert set(rows) == {"ORF-1", "ORF-7", "F-" + hashlib.md5(rows_path(rows, "order_2.json").encode()).hexdigest()}
     assert rows_path(rows, "order_2.json") and rows["F-" + hashlib.md5(rows_path(rows, "order_2.json").encode()).hexdigest()].createdAt is not None
     one = rows["ORF-1"]
     assert one.traffic_congestion_index == 0.0 and one.distance_km == 2.5 and one.weight is None
