@@ -7,8 +7,9 @@ from array import array
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from monsoon.llm.blocks import LOWER, ragged, span_hashes, text_bytes, word_spans
+from monsoon.llm.blocks import LOWER, distinct, ragged, span_hashes, text_bytes, word_spans
 
 _PUNCTUATION = np.isin(np.arange(256), [ord("."), ord(",")])
 _LETTER = np.isin(LOWER, np.arange(97, 123))
@@ -23,18 +24,22 @@ class WordEncoder:
     other. Words seen before come from a cache of at most ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 900_000):
         self.tokenizer = Tokenizer.from_file(path)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x100)}
         self.limit = limit
         self.known: dict[int, bytes] = {}
 
     def _encode_new(self, words: dict[int, bytes]) -> None:
-        rest = {}
+        rest, tokenize = {}, self.tokenizer.model.tokenize
         for key, word in words.items():
-            if word.isalpha() and word.islower():  # bytes: a-z alone, which the model takes as they are
-                self.known[key] = array("I", [t.id for t in self.tokenizer.model.tokenize(word.decode())]).tobytes()
+            word = word.decode("utf-8", "replace")
+            plain = word.lower()
+            if plain.isalpha() and max(plain) <= "\xff":  # Latin letters alone: normal already, and one word
+                self.known[key] = array("I", [t.id for t in tokenize(plain.translate(self.letters))]).tobytes()
             else:
-                rest[key] = word.decode("utf-8", "replace")
+                rest[key] = word
         for key, found in zip(rest, self.tokenizer.encode_batch_fast(list(rest.values()), add_special_tokens=False)):
             self.known[key] = array("I", found.ids).tobytes()
 
@@ -55,7 +60,7 @@ class WordEncoder:
         first = first + np.searchsorted(cut, first)
         starts, ends = np.insert(starts, cut + 1, marks), np.insert(ends, cut + 1, marks + 1)
 
-        keys, at, place = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        keys, at, place = distinct(span_hashes(data, starts, ends))
         keys = keys.tolist()
         ids = list(map(self.known.get, keys))
         new = [i for i, found in enumerate(ids) if found is None]

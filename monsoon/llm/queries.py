@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.config import run_dir
-from monsoon.llm import packing, simhash, token_counts, token_files
+from monsoon.llm import decontaminate, language_model, packing, quality, simhash, token_counts, token_files, url_filter
 from monsoon.sources.tables import read_table
 
 
@@ -53,3 +53,36 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, radius=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    docs = table(spark, data_dir, "documents")
+    model = quality.fit(docs, table(spark, data_dir, "labels"))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
+    return quality.judged(docs, model).select("row.doc_id", *columns)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontaminate.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model trained on four fifths of them."""
+    return language_model.score_documents(table(spark, data_dir, "documents"))
+
+
+#: Which addresses to take: all of com, of example.com's English pages only those on www, no Spanish or French ones of net.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by its address."""
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), URL_RULES)

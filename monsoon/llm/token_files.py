@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from monsoon.llm.blocks import small_batches
+from monsoon.llm.blocks import small_batches, text_bytes
 from monsoon.llm.encoder import encoder
 from monsoon.llm.storage import saved
 
@@ -71,7 +71,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            total += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=size)
+            total += np.bincount(text_bytes(batch.column("ids"))[0].view(kind), minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "n"])
 
     encoded = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids binary"), "token_ids")
@@ -85,10 +85,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, schema = 0, None
         for batch in small_batches(batches, "ids", 4 << 20):
-            texts = batch.column("ids").to_pylist()
-            ids = np.frombuffer(b"".join(texts), kind)
+            data, ends = text_bytes(batch.column("ids"))
+            ids, lengths = data.view(kind), np.diff(ends) // np.dtype(kind).itemsize
             control, data = pack_numbers(ranks[ids])
-            lengths = [len(x) // np.dtype(kind).itemsize for x in texts]
             row = {"part": TaskContext.get().partitionId(), "tokens_before": before, "n_tokens": len(ids), "doc_ids": batch.column("doc_id").to_pylist(), "lengths": lengths, "control": control, "data": data}
             schema = schema or pa.schema([("part", pa.int32()), ("tokens_before", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("control", pa.binary()), ("data", pa.binary())])
             yield pa.RecordBatch.from_pylist([row], schema)
