@@ -13,7 +13,7 @@ from xxhash import xxh64_digest
 
 from monsoon.llm.blocks import small_batches
 from monsoon.llm.components import components
-from monsoon.llm.storage import saved
+from monsoon.llm.storage import saved, share_package
 
 _ONE = np.uint64(1)
 
@@ -58,6 +58,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             bits = majority_bits(np.frombuffer(b"".join(hashes), ">u8").astype(np.uint64), first)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
 
+    share_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(fingerprint, "doc_id long, fingerprint long")
 
@@ -128,26 +129,38 @@ def _forest(a: list[int], b: list[int]) -> dict[int, int]:
     return above
 
 
-def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
-    """Links between nodes whose ``fingerprint`` differs in at most ``radius`` bits.
+def shared_parts(blocks: int, radius: int) -> list[int]:
+    """Masks of the bits that may have to agree: every way to leave out ``radius`` of ``blocks`` equal parts.
 
-    ``prints`` has distinct fingerprints, each with a long ``node``. Two close
-    fingerprints differ in at most ``radius`` of their eight bytes, so they agree
-    on the rest: one group for each choice of bytes left out finds every pair.
-    With two bytes left out a group has at most 65,536 members, whatever the
-    corpus. Each group yields links that join its connected parts, not all pairs.
+    Fingerprints that differ in at most ``radius`` bits agree under one of them.
     """
-    masks = [~sum(0xFF << 8 * byte for byte in free) & (1 << 64) - 1 for free in combinations(range(8), radius)]
+    cuts = [round(64 * k / blocks) for k in range(blocks + 1)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    return [(1 << 64) - 1 - sum(free) for free in combinations(parts, radius)]
+
+
+def candidate_groups(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """Groups of two or more nodes whose fingerprints agree under a mask: ``choice``, ``rest`` and ``members``."""
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.struct(F.lit(k).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("rest")) for k, m in enumerate(signed)])
-    groups = (
+    return (
         prints.select("node", "fingerprint", F.explode(keys).alias("key"))
         .groupBy("key.choice", "key.rest")
         .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
         .where(F.size("members") > 1)
-        .select("members")
     )
 
+
+def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
+    """Links between nodes whose ``fingerprint`` differs in at most ``radius`` bits.
+
+    ``prints`` has distinct fingerprints, each with a long ``node``. One group for
+    each choice of bytes left out finds every pair. With two bytes left out a group
+    has at most 65,536 members, whatever the corpus. Each group yields links that
+    join its connected parts, not all pairs.
+    """
+    groups = candidate_groups(prints, shared_parts(8, radius)).select("members")
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("members")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from monsoon.llm.blocks import small_batches
 from monsoon.llm.encoder import encoder
+from monsoon.llm.storage import share_package
 
 
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -25,6 +26,7 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
             lengths = encoder(tokenizer).counts(batch.column("text")) + 1
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths.astype(np.int64))], ["doc_id", "n_tokens"])
 
+    share_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, "doc_id long, n_tokens long")
 
 

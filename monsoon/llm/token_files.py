@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from monsoon.llm.blocks import small_batches, text_bytes
 from monsoon.llm.encoder import encoder
-from monsoon.llm.storage import saved
+from monsoon.llm.storage import saved, share_package
 
 _SIZES = np.array([[1 + (control >> shift & 3) for shift in (0, 2, 4, 6)] for control in range(256)])
 #: For each control byte, which of the 16 bytes of four numbers are stored.
@@ -57,6 +57,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     Rows without ``doc_id`` come first, rows that repeat one stand side by side.
     """
     spark = docs.sparkSession
+    share_package(spark)
     size = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
     kind = "<u2" if size <= 1 << 16 else "<u4"
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from monsoon.llm.automaton import train
 from monsoon.llm.blocks import small_batches
+from monsoon.llm.storage import share_package
 
 #: (verdict, host, path): a rule holds for the host and its subdomains, for paths that start so.
 Rule = tuple[str, str, str]
@@ -34,6 +35,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, least_share:
     wrongly blocked ones are least in sum. A missing address has host and path
     empty and score 0. Without ruled addresses of both kinds, all others pass.
     """
+    share_package(pages.sparkSession)
     host, path = host_and_path(F.col("url"))
     longest = sorted(rules, key=lambda rule: -len(rule[1] + rule[2]))
     on_host = lambda h: (F.col("host") == h) | F.endswith("host", F.lit("." + h))
