@@ -30,7 +30,7 @@ ANCHOR = 20
 _NO_ID = np.iinfo(np.int64).max
 
 _SLICE = pa.schema([("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("data", pa.binary())])
-_SENT = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("docs", pa.binary()), ("lengths", pa.binary()), ("data", pa.binary())])
+_SENT = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("docs", pa.binary()), ("lengths", pa.binary()), ("anchors", pa.binary()), ("data", pa.binary())])
 
 
 def _hashes(data: np.ndarray, size: int, step: int = 1 << 19) -> np.ndarray:
@@ -73,7 +73,8 @@ def _runs(row: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     stops = np.minimum(np.append(starts[1:], len(least)), len(least))
     doc = np.searchsorted(ends, starts, "right") - 1
     stops = np.minimum(stops, ends[doc + 1] - length + 1)
-    return starts, stops - starts, least[starts], doc
+    # Smallest hashes lie near 0; mixed again, they spread evenly over the parts.
+    return starts, stops - starts, mix(least[starts] + np.uint64(1)), doc
 
 
 def _ids(row: dict) -> np.ndarray:
@@ -112,8 +113,13 @@ def _segments(row: dict, length: int) -> dict:
     return {"start": starts[at], "length": ends[at] - starts[at], "anchor": anchors[at], "doc": first, "runs": (starts, strings, doc, number)}
 
 
-def _begin_earlier(docs: np.ndarray, lengths: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
-    """For every string of ``length`` bytes in the given texts, whether a text of a smaller document holds it."""
+def _begin_earlier(docs: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """For every string of ``length`` bytes in the given texts, whether a text of a smaller document holds it.
+
+    Equal texts count once, with their smallest document. A text that is then
+    alone under its anchor has nothing to be compared with; the suffix array
+    covers all others.
+    """
     starts = np.cumsum(lengths) - lengths
     prints = np.empty(len(starts), np.uint64)
     powers, inverses = _power_tables(len(data) + 1)
@@ -124,19 +130,25 @@ def _begin_earlier(docs: np.ndarray, lengths: np.ndarray, data: np.ndarray, leng
     first = np.full(len(at), _NO_ID)
     np.minimum.at(first, number, docs)
 
-    own = lengths[at]
-    text = np.zeros(int(own.sum()) + len(at) + 1, np.int16)
-    place = np.cumsum(own + 1) - own - 1
-    text[place + own] = 1
-    text[ragged(place, own)] = data[ragged(starts[at], own)].astype(np.int16) + 2
-    order = suffix_array(text, length)
-    shared = common_prefixes(text, order)[order] >= length
-    holder = np.repeat(np.append(first, _NO_ID), np.append(own + 1, 1))[order]
-    groups = np.flatnonzero(~shared)
-    least = np.empty(len(text), np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(holder, groups), np.diff(np.append(groups, len(text))))
     strings = lengths - length + 1
-    return least[ragged(place[number], strings)] < np.repeat(docs, strings)
+    least = np.repeat(first, strings[at])  # for each string of each distinct text
+    _, _, group = distinct(anchors[at])
+    several = np.flatnonzero(np.bincount(group)[group] > 1)
+    if len(several):
+        own = lengths[at][several]
+        text = np.zeros(int(own.sum()) + len(own) + 1, np.int16)
+        place = np.cumsum(own + 1) - own - 1
+        text[place + own] = 1
+        text[ragged(place, own)] = data[ragged(starts[at][several], own)].astype(np.int16) + 2
+        order = suffix_array(text, length)
+        shared = common_prefixes(text, order)[order] >= length
+        holder = np.repeat(np.append(first[several], _NO_ID), np.append(own + 1, 1))[order]
+        groups = np.flatnonzero(~shared)
+        found = np.empty(len(text), np.int64)
+        found[order] = np.repeat(np.minimum.reduceat(holder, groups), np.diff(np.append(groups, len(text))))
+        own = own - length + 1
+        least[ragged((np.cumsum(strings[at]) - strings[at])[several], own)] = found[ragged(place, own)]
+    return least[ragged((np.cumsum(strings[at]) - strings[at])[number], strings)] < np.repeat(docs, strings)
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -153,7 +165,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in small_batches(batches, "text", 3 << 20):
+        for batch in small_batches(batches, "text", 2 << 20):
             data, offsets = text_bytes(batch.column("text"))
             row = [number, batch.column("doc_id").to_pylist(), offsets[1:], data.tobytes()]
             yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, _SLICE)], schema=_SLICE)
@@ -174,22 +186,22 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     size = slices.agg(F.sum(F.length("data"))).first()[0] or 0
     sent = slices.mapInArrow(anchors, "slice long, keys binary, values binary")
     marked = slices.join(saved(by_slice(combine(sent, np.add.reduceat, size // 12)), "shared_anchors"), "slice", "left")
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (8 << 20))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (1 << 20))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each(batches):
             found, data = _segments(row, length), np.frombuffer(row["data"], np.uint8)
             cuts = cut_keys(found["anchor"], parts)
             rows = [
-                {"part": p, "slice": row["slice"], "docs": found["doc"][a:b].tobytes(), "lengths": found["length"][a:b].tobytes(), "data": data[ragged(found["start"][a:b], found["length"][a:b])].tobytes()}
+                {"part": p, "slice": row["slice"], "docs": found["doc"][a:b].tobytes(), "lengths": found["length"][a:b].tobytes(), "anchors": found["anchor"][a:b].tobytes(), "data": data[ragged(found["start"][a:b], found["length"][a:b])].tobytes()}
                 for p, (a, b) in enumerate(zip(cuts, cuts[1:]))
                 if a < b
             ]
             yield pa.RecordBatch.from_pylist(rows, _SENT)
 
     def search(table: pa.Table) -> pa.Table:
-        docs, lengths = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("docs", "lengths"))
-        earlier = _begin_earlier(docs, lengths, np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8), length)
+        docs, lengths, anchors = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("docs", "lengths", "anchors"))
+        earlier = _begin_earlier(docs, lengths, anchors, np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8), length)
         counts = [len(x) // 8 for x in table.column("docs").to_pylist()]
         ends = np.concatenate([[0], np.cumsum(lengths - length + 1)])[np.cumsum([0, *counts])]
         answers = pa.array([earlier[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
@@ -224,5 +236,5 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "spans", "kept"])
 
-    answers = marked.mapInArrow(send, "part int, slice long, docs binary, lengths binary, data binary").groupBy("part").applyInArrow(search, "slice long, part int, answer binary")
+    answers = marked.mapInArrow(send, "part int, slice long, docs binary, lengths binary, anchors binary, data binary").groupBy("part").applyInArrow(search, "slice long, part int, answer binary")
     return marked.join(by_slice(answers).withColumnRenamed("answers", "earlier"), "slice", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary")
