@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from monsoon.llm.blocks import LOWER, distinct, mix, small_batches, span_hashes, text_bytes, word_spans
 from monsoon.llm.exchange import by_slice, combine
-from monsoon.llm.storage import saved, share_package
+from monsoon.llm.storage import bucketed, saved, share_package
 
 #: Key of the token that ends a text and is the state before its first word.
 END = np.uint64(0)
@@ -86,7 +86,7 @@ def score_documents(docs: DataFrame, folds: int = 5, fold: int = 1, growth: floa
 
     share_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    slices = saved(texts.mapInArrow(cut, "slice long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, places binary, keys binary, values binary, trained long"), "token_slices")
+    slices = bucketed(texts.mapInArrow(cut, "slice long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, places binary, keys binary, values binary, trained long"), "token_slices", "slice")
     size = slices.agg(F.sum("trained"), F.sum(F.length("keys") / 8).cast("long"), F.sum(F.length("places") / 4).cast("long")).first()
     tokens, distinct_tokens, places = (n or 0 for n in size)
     words = saved(combine(slices, np.add.reduceat, distinct_tokens), "token_counts")
