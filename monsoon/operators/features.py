@@ -60,32 +60,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
 _CONTEXTS: dict[tuple, DataFrame] = {}
 
 
-# Up to this many input files are also checked for size and modification time.
-MAX_STAT_FILES = 64
-
-
 def _inputs_fingerprint(frames: list[DataFrame]) -> tuple | None:
     """Plans of ``frames`` plus the names of their input files.
 
-    For inputs of up to ``MAX_STAT_FILES`` files, each file's size and
-    modification time count too (a file rewritten in place); larger inputs are
-    told apart by their file names only, which Spark makes new on every write,
-    so the check costs the Spark driver no per-file calls on big tables.
+    Each file's size and modification time count too, for files rewritten in place.
     None when a frame has no input files (built in memory): never reused.
     """
-    if any(not df.inputFiles() for df in frames):
+    listed = [df.inputFiles() for df in frames]
+    if not all(listed):
         return None
     spark = frames[0].sparkSession
-    files = sorted({f for df in frames for f in df.inputFiles()})
-    if len(files) <= MAX_STAT_FILES:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        stats = []
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            stats.append((f, st.getLen(), st.getModificationTime()))
-        files = stats
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for f in sorted({f for names in listed for f in names}):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        files.append((f, status.getLen(), status.getModificationTime()))
     return (spark.sparkContext.applicationId, tuple(df.semanticHash() for df in frames), tuple(files))
 
 

@@ -156,7 +156,7 @@ def hourly_context(weather: DataFrame, flood_hourly: DataFrame, market: DataFram
         "is_heavy_rain",
         F.coalesce("has_flood", F.lit(0)).alias("has_flood"),
         F.coalesce("flood_point_count", F.lit(0)).cast("long").alias("flood_point_count"),
-        F.coalesce("flood_avg_depth_cm", F.lit(0.0)).alias("flood_avg_depth_cm"),
+        F.when(F.col("has_flood").isNull(), 0.0).otherwise(F.col("flood_avg_depth_cm")).alias("flood_avg_depth_cm"),
         "traffic_congestion_index",
         "delivery_fee_avg_vnd",
     )

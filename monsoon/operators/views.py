@@ -1,7 +1,7 @@
 """SQL access to the segmented feature table.
 
 Analysts who prefer SQL get two temporary views over ``final_features``:
-``uds_operations`` carries the economic context and ``uds_spatial_data`` the
+``operations_by_context`` carries the economic context and ``routes_by_context`` the
 spatial context, each as ``context_segment``. The SQL below computes the same
 income and route reports as the DataFrame functions in ``reports``; Spark
 plans both forms identically.
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monsoon.functions import labels as L
 
-OPERATIONS_VIEW = "uds_operations"
-SPATIAL_VIEW = "uds_spatial_data"
+OPERATIONS_VIEW = "operations_by_context"
+SPATIAL_VIEW = "routes_by_context"
 
 
 def register_segment_views(features: DataFrame) -> None:

@@ -366,7 +366,7 @@ HOURLY_CONTEXT_SQL = LAYERS_SQL + """
 SELECT coalesce(w.hour_timestamp, f.hour_timestamp, m.hour_timestamp) AS hour_timestamp,
        coalesce(w.weather_rows, 0) AS weather_rows, coalesce(m.market_rows, 0) AS market_rows,
        w.prcp_mm, w.is_heavy_rain, coalesce(f.has_flood, 0) AS has_flood,
-       coalesce(f.flood_point_count, 0) AS flood_point_count, coalesce(f.flood_avg_depth_cm, 0.0) AS flood_avg_depth_cm,
+       coalesce(f.flood_point_count, 0) AS flood_point_count, CASE WHEN f.hour_timestamp IS NULL THEN 0.0 ELSE f.flood_avg_depth_cm END AS flood_avg_depth_cm,
        m.traffic_congestion_index, m.delivery_fee_avg_vnd
 FROM (SELECT hour_timestamp, count(*) AS weather_rows, max(prcp_mm) AS prcp_mm, max(is_heavy_rain) AS is_heavy_rain
       FROM processed_weather WHERE hour_timestamp IS NOT NULL GROUP BY hour_timestamp) w

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from monsoon.functions import jsontext
 from monsoon.functions import timeparse as tp
+from monsoon.sources.topics import MAX_FILE_AGE
 from monsoon.streaming.decode import ORDER_FIELDS, decode_orders
 
 ORDER_FILE_NAME = r"^order_[^/]*\.json$"
@@ -37,6 +38,7 @@ def order_file_stream(spark: SparkSession, folder: str) -> DataFrame:
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("pathGlobFilter", "order_*.json")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(folder)
     )
     return files.select(
@@ -55,7 +57,7 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     """
     name = F.regexp_extract("file_path", r"([^/]*)$", 1)
     taken = files.filter(name.rlike(ORDER_FILE_NAME) & jsontext.is_json_object("content"))
-    d = F.from_json("content", ORDER_FIELDS)
+    d = jsontext.decode_object("content", ORDER_FIELDS)
     df = taken.select("file_path", "modified_at", d.alias("d"))
     return df.select(
         F.coalesce(F.col("d.order_id"), F.concat(F.lit("F-"), F.md5("file_path"))).alias("order_id"),
@@ -106,41 +108,26 @@ def _batch_writer(orders_path: str, quarantine_path: str):
             "kafka_timestamp",
             F.col("value").cast("string").alias("value"),
             F.to_date("kafka_timestamp").alias("arrival_date"),
-        ).persist()
-        # A replayed batch finds its messages already stored under their arrival dates.
-        arrival = [r.arrival_date for r in bad.select("arrival_date").distinct().collect()]
-        seen_bad = _stored_keys(spark, quarantine_path, "message_id", "arrival_date", arrival)
-        if seen_bad is not None:
-            bad = bad.join(seen_bad, "message_id", "left_anti")
-        bad.write.mode("append").partitionBy("arrival_date").parquet(quarantine_path)
-        fresh = _earliest_per_order(decode_orders(batch.filter(usable)))
-        fresh = fresh.withColumn("order_date", F.to_date("createdAt")).persist()
-        # A re-delivered order carries the same creation time, so only the
-        # stored partitions of this batch's order dates can hold its id.
-        dates = [r.order_date for r in fresh.select("order_date").distinct().collect()]
-        seen = _stored_keys(spark, orders_path, "order_id", "order_date", dates)
-        if seen is not None:
-            fresh = fresh.join(seen, "order_id", "left_anti")
-        fresh.write.mode("append").partitionBy("order_date").parquet(orders_path)
-        fresh.unpersist()
-        bad.unpersist()
+        )
+        fresh = _earliest_per_order(decode_orders(batch.filter(usable))).withColumn("order_date", F.to_date("createdAt"))
+        # A replayed batch finds its messages and orders already stored. An order may
+        # come back with another creation time, so all dates count.
+        for rows, path, key, date in ((bad, quarantine_path, "message_id", "arrival_date"), (fresh, orders_path, "order_id", "order_date")):
+            seen = _stored_keys(spark, path, key)
+            new = rows if seen is None else rows.join(seen, key, "left_anti")
+            new.write.mode("append").partitionBy(date).parquet(path)
 
     return write
 
 
-def _stored_keys(spark: SparkSession, path: str, key: str, partition: str, dates: list) -> DataFrame | None:
-    """Distinct ``key`` values stored in the given date partitions of ``path``."""
+def _stored_keys(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """Distinct ``key`` values stored in ``path``; reads that column alone."""
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.parquet(path).select(key).distinct()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    known = [d for d in dates if d is not None]
-    wanted = F.col(partition).isin(*known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        wanted = wanted | F.col(partition).isNull()
-    return stored.filter(wanted).select(key).distinct()
 
 
 def ingest_order_topic(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -148,9 +135,8 @@ def ingest_order_topic(records: DataFrame, out_dir: str, checkpoint: str, availa
     by order date), malformed messages to ``<out_dir>/quarantine``.
 
     Each micro-batch keeps the earliest message per id and appends only ids
-    not yet stored, checking just the stored partitions of its own order
-    dates, so a replayed batch after a restart writes nothing twice and the
-    check does not grow with the table. Returns the started query.
+    not yet stored, so a replayed batch after a restart writes nothing twice.
+    The check reads the stored ids alone. Returns the started query.
     """
     writer = records.writeStream.foreachBatch(
         _batch_writer(os.path.join(out_dir, "orders"), os.path.join(out_dir, "quarantine"))

@@ -76,7 +76,7 @@ def test_context_is_rebuilt_when_an_input_file_changes(spark, small):
 
     folder = tempfile.mkdtemp(prefix="raw-")
     for name in ("weather_hourly", "flood_reports", "market_snapshots"):
-        shutil.copy(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
 
     def build():
         w = clean.clean_weather(spark.read.parquet(os.path.join(folder, "weather_hourly.parquet")))
