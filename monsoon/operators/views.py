@@ -2,9 +2,7 @@
 
 Analysts who prefer SQL get two temporary views over ``final_features``:
 ``operations_by_context`` carries the economic context and ``routes_by_context`` the
-spatial context, each as ``context_segment``. The SQL below computes the same
-income and route reports as the DataFrame functions in ``reports``; Spark
-plans both forms identically.
+spatial context, each as ``context_segment``.
 """
 
 from __future__ import annotations
@@ -22,34 +20,6 @@ def register_segment_views(features: DataFrame) -> None:
     features.withColumn("context_segment", L.spatial_context()).createOrReplaceTempView(SPATIAL_VIEW)
 
 
-# Income per minute, time and traffic by economic context (as reports.income_penalty).
-INCOME_PENALTY_VIEW_SQL = f"""
-SELECT context_segment,
-       count(*) AS order_volume,
-       CAST(round(CAST(avg(actual_duration_min) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_time_mins,
-       CAST(round(CAST(avg(try_divide(delivery_fee_avg_vnd, actual_duration_min)) AS DECIMAL(38,10)), 2) AS DOUBLE)
-         AS income_per_min_raw,
-       CAST(round(CAST(avg(traffic_congestion_index) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_traffic
-FROM {OPERATIONS_VIEW}
-GROUP BY context_segment
-ORDER BY income_per_min_raw DESC, context_segment
-"""
-
-# Route measures over positive durations by spatial context (as reports.route_summary).
-ROUTE_SUMMARY_VIEW_SQL = f"""
-SELECT context_segment,
-       count(*) AS volume,
-       CAST(round(CAST(avg(shippingDistance) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_distance_km,
-       CAST(round(CAST(avg(actual_duration_min) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_duration_min,
-       CAST(round(CAST(avg(shippingDistance / actual_duration_min) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_efficiency,
-       CAST(round(CAST(avg(traffic_congestion_index) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_traffic
-FROM {SPATIAL_VIEW}
-WHERE actual_duration_min > 0
-GROUP BY context_segment
-ORDER BY avg_efficiency DESC, context_segment
-"""
-
-
 def sql_report(spark: SparkSession, features: DataFrame, sql: str) -> DataFrame:
     register_segment_views(features)
     return spark.sql(sql)

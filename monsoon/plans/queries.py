@@ -44,6 +44,10 @@ def build_final_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_jobs.build_final_features(spark, data_dir, config.run_dir(spark, "final_features"))
 
 
+def final_features_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.final_features_sample(spark, data_dir, config.run_dir(spark, "final_features_sample"))
+
+
 def lateness_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_jobs.lateness_reports(spark, data_dir, config.run_dir(spark, "lateness_reports"))
 
@@ -95,7 +99,6 @@ route_distance = _over_features(R.route_distance)
 route_duration = _over_features(R.route_duration)
 route_efficiency = _over_features(R.route_efficiency)
 severity_correlation = _over_features(R.severity_correlation)
-final_features_sample = _over_features(R.final_features_sample)
 delay_quantiles_by_segment = _over_features(R.delay_quantiles_by_segment)
 shipper_income_by_context = _over_features(R.shipper_income_by_context)
 monthly_lateness_trend = _over_features(R.monthly_lateness_trend)
@@ -181,7 +184,9 @@ def flatten_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_final_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch_jobs.upsert_final_features(spark, data_dir, config.run_dir(spark, "final_features_table"))
+    """Merge into the table at ``monsoon.features.root``; without that setting, into a new one."""
+    root = spark.conf.get("monsoon.features.root", None) or config.run_dir(spark, "final_features_table")
+    return batch_jobs.upsert_final_features(spark, data_dir, root)
 
 
 # Composite scores and the flood heat map.

@@ -3,14 +3,43 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from monsoon.operators import reports as R
 from monsoon.operators import views
 from monsoon.plans import layers
 from monsoon.plans import queries as Q
+from monsoon.sources.current import current_layer
 from monsoon.sources.files import csv_feed, csv_part_file, csv_report_sink
 
+# Income per minute, time and traffic by economic context (as reports.income_penalty).
+INCOME_PENALTY_SQL = f"""
+SELECT context_segment,
+       count(*) AS order_volume,
+       CAST(round(CAST(avg(actual_duration_min) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_time_mins,
+       CAST(round(CAST(avg(try_divide(delivery_fee_avg_vnd, actual_duration_min)) AS DECIMAL(38,10)), 2) AS DOUBLE)
+         AS income_per_min_raw,
+       CAST(round(CAST(avg(traffic_congestion_index) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_traffic
+FROM {views.OPERATIONS_VIEW}
+GROUP BY context_segment
+ORDER BY income_per_min_raw DESC, context_segment
+"""
+
+# Route measures over positive durations by spatial context (as reports.route_summary).
+ROUTE_SUMMARY_SQL = f"""
+SELECT context_segment,
+       count(*) AS volume,
+       CAST(round(CAST(avg(shippingDistance) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_distance_km,
+       CAST(round(CAST(avg(actual_duration_min) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_duration_min,
+       CAST(round(CAST(avg(shippingDistance / actual_duration_min) AS DECIMAL(38,10)), 4) AS DOUBLE) AS avg_efficiency,
+       CAST(round(CAST(avg(traffic_congestion_index) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_traffic
+FROM {views.SPATIAL_VIEW}
+WHERE actual_duration_min > 0
+GROUP BY context_segment
+ORDER BY avg_efficiency DESC, context_segment
+"""
+
 
 def test_csv_feed_binds_by_position_and_nulls_bad_cells(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
@@ -37,9 +66,9 @@ def test_one_file_report_round_trip(spark, small):
 
 def test_sql_views_give_the_same_reports(spark, small):
     features = layers.features(spark, small)
-    a = views.sql_report(spark, features, views.INCOME_PENALTY_VIEW_SQL).collect()
+    a = views.sql_report(spark, features, INCOME_PENALTY_SQL).collect()
     assert a == R.income_penalty(features).collect()
-    b = views.sql_report(spark, features, views.ROUTE_SUMMARY_VIEW_SQL).collect()
+    b = views.sql_report(spark, features, ROUTE_SUMMARY_SQL).collect()
     assert b == R.route_summary(features).collect()
 
 
@@ -104,3 +133,41 @@ def test_command_line_knows_every_query_and_writes_new_folders(spark, small):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "compound_risk")
     assert cli.main(["compound_risk", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == Q.compound_risk(spark, small).count()
+
+
+def test_report_jobs_write_every_report_once_and_fail_with_it(spark, small, monkeypatch):
+    from monsoon.plans import batch_jobs
+
+    out = tempfile.mkdtemp(prefix="reports-")
+    batch_jobs.lateness_reports(spark, small, out)
+    names = {"rain_impact", "compound_risk", "late_hotspots"}
+    assert set(os.listdir(out)) == {"reports", "reports_parquet"}
+    assert set(os.listdir(os.path.join(out, "reports"))) == set(os.listdir(os.path.join(out, "reports_parquet"))) == names
+    for name in names:
+        stored = spark.read.parquet(os.path.join(out, "reports_parquet", name))
+        csv = spark.read.option("header", "true").schema(stored.schema).csv(csv_part_file(os.path.join(out, "reports", name)))
+        assert csv.collect() == stored.collect() == getattr(Q, name)(spark, small).collect()
+
+    failing = lambda features: R.rain_impact(features).withColumn("made_up", F.raise_error(F.lit("report failed")))
+    monkeypatch.setattr(batch_jobs.R, "late_hotspots", failing)
+    with pytest.raises(Exception, match="report failed"):
+        batch_jobs.lateness_reports(spark, small, tempfile.mkdtemp(prefix="reports-"))
+
+
+def test_inspection_slice_is_also_one_csv_file(spark, small):
+    from monsoon.plans import batch_jobs
+
+    out = tempfile.mkdtemp(prefix="slice-")
+    rows = batch_jobs.final_features_sample(spark, small, out)
+    csv = csv_part_file(os.path.join(out, "reports", "final_features_sample"))
+    assert spark.read.option("header", "true").csv(csv).columns == rows.columns
+    assert [r.id for r in spark.read.option("header", "true").csv(csv).collect()] == [r.id for r in rows.collect()]
+
+
+def test_newest_finished_run_is_current(spark, small):
+    first = Q.process_weather(spark, small)
+    assert sorted(current_layer(spark, "processed_weather").inputFiles()) == sorted(first.inputFiles())
+    second = Q.process_weather(spark, small)
+    assert sorted(current_layer(spark, "processed_weather").inputFiles()) == sorted(second.inputFiles())
+    with pytest.raises(LookupError):
+        current_layer(spark, "a layer that no run wrote")

@@ -74,3 +74,20 @@ def test_merge_rewrites_only_touched_dates_and_moves_versions(spark, small):
     assert rows and {r.deliveredAt for r in rows} == {r.deliveredAt for r in rows[:1]}
     expected = layers.features(spark, small, orders=clean_orders(kept_versions(deliveries.unionByName(moved))))
     assert table.read().count() == expected.count()
+
+
+def test_separate_calls_grow_one_table(spark, small):
+    from monsoon.plans import batch_jobs
+
+    root = tempfile.mkdtemp(prefix="ff-")
+    deliveries = layers.raw(spark, small, "deliveries")
+    parts = []
+    for k in range(2):
+        folder = tempfile.mkdtemp(prefix="half-")
+        deliveries.where(F.pmod(F.hash("id"), F.lit(2)) == k).write.parquet(f"{folder}/deliveries.parquet")
+        for name in ("weather_hourly", "flood_reports", "market_snapshots"):
+            layers.raw(spark, small, name).write.parquet(f"{folder}/{name}.parquet")
+        parts.append(folder)
+    for folder in parts:
+        table = batch_jobs.upsert_final_features(spark, folder, root)
+    assert_matches(table, small, X.UPSERT_FINAL_FEATURES_SQL)
