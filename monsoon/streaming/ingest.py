@@ -5,9 +5,10 @@ and records it in the checkpoint, so a restart never takes a file twice, and
 it never deletes, moves or rewrites a source file. Only ``order_*.json``
 names are taken (temporary ``.tmp`` and hidden ``.swp`` files are not).
 
-Topic intake. ``ingest_order_topic`` keeps one row per order id, from its
-earliest message, appending each new id once and setting malformed messages
-aside in a quarantine table.
+Topic intake. ``ingest_order_topic`` appends the earliest message of each order id
+and sets malformed messages aside in a quarantine table. A message that arrives
+late but is earlier than the stored one is appended, too; ``stored_orders`` reads
+one row per id, so the result doesn't depend on how the topic is cut into batches.
 """
 
 from __future__ import annotations
@@ -95,9 +96,18 @@ def _earliest_per_order(decoded: DataFrame) -> DataFrame:
         tp.parse_iso_utc(F.col("m.createdAt")).alias("createdAt"),
         *[F.col(f"m.{c}").alias(c) for c in ORDER_EVENT_COLUMNS if c not in ("order_id", "createdAt")],
         F.col("m.message_id").alias("message_id"),
+        F.col("m.kafka_timestamp").alias("kafka_timestamp"),
     )
 
 
+def stored_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The stored orders, one row per id: its earliest message."""
+    stored = spark.read.parquet(path).drop("order_date")
+    rest = [c for c in stored.columns if c not in ("order_id", "kafka_timestamp", "message_id")]
+    first = stored.groupBy("order_id").agg(F.min(F.struct("kafka_timestamp", "message_id", *rest)).alias("m"))
+    return first.select("order_id", *[F.col(f"m.{c}").alias(c) for c in stored.columns if c not in ("order_id", "kafka_timestamp")])
+
+
 def _batch_writer(orders_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -112,18 +122,23 @@ def _batch_writer(orders_path: str, quarantine_path: str):
         fresh = _earliest_per_order(decode_orders(batch.filter(usable))).withColumn("order_date", F.to_date("createdAt"))
         # A replayed batch finds its messages and orders already stored. An order may
         # come back with another creation time, so all dates count.
-        for rows, path, key, date in ((bad, quarantine_path, "message_id", "arrival_date"), (fresh, orders_path, "order_id", "order_date")):
-            seen = _stored_keys(spark, path, key)
-            new = rows if seen is None else rows.join(seen, key, "left_anti")
-            new.write.mode("append").partitionBy(date).parquet(path)
+        seen = _stored(spark, quarantine_path, "message_id")
+        new = bad if seen is None else bad.join(seen, "message_id", "left_anti")
+        new.write.mode("append").partitionBy("arrival_date").parquet(quarantine_path)
+        seen = _stored(spark, orders_path, "order_id", "kafka_timestamp", "message_id")
+        if seen is not None:
+            order = F.struct("kafka_timestamp", "message_id")
+            seen = seen.groupBy("order_id").agg(F.min(order).alias("stored"))
+            fresh = fresh.join(seen, "order_id", "left").where(F.col("stored").isNull() | (order < F.col("stored"))).drop("stored")
+        fresh.write.mode("append").partitionBy("order_date").parquet(orders_path)
 
     return write
 
 
-def _stored_keys(spark: SparkSession, path: str, key: str) -> DataFrame | None:
-    """Distinct ``key`` values stored in ``path``; reads that column alone."""
+def _stored(spark: SparkSession, path: str, *columns: str) -> DataFrame | None:
+    """The given columns of the table at ``path``, or None before its first batch."""
     try:
-        return spark.read.parquet(path).select(key).distinct()
+        return spark.read.parquet(path).select(*columns)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -134,9 +149,9 @@ def ingest_order_topic(records: DataFrame, out_dir: str, checkpoint: str, availa
     """Start the topic intake: decoded orders to ``<out_dir>/orders`` (partitioned
     by order date), malformed messages to ``<out_dir>/quarantine``.
 
-    Each micro-batch keeps the earliest message per id and appends only ids
-    not yet stored, so a replayed batch after a restart writes nothing twice.
-    The check reads the stored ids alone. Returns the started query.
+    Each micro-batch keeps the earliest message per id and appends it if none as
+    early is stored, so a replayed batch after a restart writes nothing twice.
+    The check reads the stored ids and times alone. Returns the started query.
     """
     writer = records.writeStream.foreachBatch(
         _batch_writer(os.path.join(out_dir, "orders"), os.path.join(out_dir, "quarantine"))

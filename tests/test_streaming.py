@@ -1,5 +1,6 @@
 """Streaming behaviour: restarts, watermark eviction, late data and stream-batch agreement."""
 
+import datetime
 import hashlib
 import os
 import tempfile
@@ -7,6 +8,7 @@ from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from monsoon.operators import eta
@@ -211,8 +213,8 @@ def test_intake_result_does_not_depend_on_batching(spark, medium):
     ingest.ingest_order_topic(
         topics.recorded_topic_stream(spark, medium, "order_messages"), one, os.path.join(one, "cp")
     ).awaitTermination()
-    a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(four, "orders")).drop("order_date").collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(one, "orders")).drop("order_date").collect())
+    a = sorted(tuple(r) for r in ingest.stored_orders(spark, os.path.join(four, "orders")).collect())
+    b = sorted(tuple(r) for r in ingest.stored_orders(spark, os.path.join(one, "orders")).collect())
     assert a == b and a
 
 
@@ -222,3 +224,34 @@ def test_pairs_do_not_depend_on_the_salt_count(spark, small):
     one = sorted(tuple(r) for r in pair_orders_with_readings(orders, readings, salts=1).collect())
     seven = sorted(tuple(r) for r in pair_orders_with_readings(orders, readings, salts=7).collect())
     assert one == seven and one
+
+
+def test_earliest_message_wins_whenever_it_arrives(spark):
+    """Made-up messages: one order comes back with a new date, then its first message arrives last."""
+    def message(number, minute, created):
+        value = f'{{"order_id": "A", "createdAt": "2025-01-{created:02d}T08:00:00+00:00", "distance_km": {number}.0}}'
+        return (number, "orders", 0, number, datetime.datetime(2025, 1, 1, 8, minute), bytearray(value, "utf-8"))
+
+    out = tempfile.mkdtemp(prefix="intake-")
+    write = ingest._batch_writer(os.path.join(out, "orders"), os.path.join(out, "quarantine"))
+    batches = [[message(2, 20, 2)], [message(3, 30, 3)], [message(1, 10, 4)], [message(1, 10, 4)]]
+    for number, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "message_id long, topic string, kafka_partition int, kafka_offset long, kafka_timestamp timestamp, value binary"), number)
+    (row,) = ingest.stored_orders(spark, os.path.join(out, "orders")).collect()
+    assert (row.order_id, row.message_id, row.distance_km) == ("A", 1, 1.0)
+    # The later repeat and the replayed batch stored nothing.
+    assert spark.read.parquet(os.path.join(out, "orders")).count() == 2
+
+
+def test_live_commands_load_models_and_pass_their_options_on(spark, monkeypatch):
+    from monsoon import live
+
+    started = []
+    monkeypatch.setattr(live.jobs, "start_live_scoring", lambda *a: started.append(a[1:]))
+    monkeypatch.setattr(live.jobs, "start_order_file_intake", lambda *a: started.append(a[1:]))
+    monkeypatch.setattr(live.eta, "load_terms", lambda root, segments, spark: {"3h": 1} if root == "/models" else {})
+    live.start(spark, live.parse("score --servers s --models /models --checkpoints /c".split()))
+    live.start(spark, live.parse("intake --servers s --folder /in --checkpoints /c".split()))
+    assert started == [("s", {"3h": 1}, "/c"), ("/in", "/c", "s")]
+    with pytest.raises(LookupError):
+        live.start(spark, live.parse("score --servers s --models /none --checkpoints /c".split()))
