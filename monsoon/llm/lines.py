@@ -175,7 +175,8 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, radius: int = 3) ->
     found = components(groups.mapInArrow(verify, "a long, b long"))
     repeated = distinct_lines.join(found, "node", "left").where("n > 1 or component is not null")
     labels = repeated.select("node", "first", F.coalesce("component", "node").alias("component"))
-    firsts = labels.groupBy("component").agg(F.min("first").alias("kept"))
+    # Written first, so that the join can split a group that holds very many lines.
+    firsts = saved(labels.groupBy("component").agg(F.min("first").alias("kept")), "first_lines")
     kept = labels.join(firsts, "component").select(F.col("node").alias("key"), "kept")
     return (
         occurrences.join(kept, "key")
