@@ -173,6 +173,8 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, radius: int = 3) ->
     )
     groups = candidates.join(texts, "node").groupBy("choice", "rest").agg(F.collect_list(F.struct("node", "fingerprint", "text")).alias("members"))
     found = components(groups.mapInArrow(verify, "a long, b long"))
+    # Without its smallest node a group would keep that line, too.
+    found = found.union(found.select("component", "component").distinct())
     repeated = distinct_lines.join(found, "node", "left").where("n > 1 or component is not null")
     labels = repeated.select("node", "first", F.coalesce("component", "node").alias("component"))
     # Written first, so that the join can split a group that holds very many lines.

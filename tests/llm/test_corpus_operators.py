@@ -119,6 +119,15 @@ def test_like_lines_keep_one_occurrence(spark, empty):
     assert lines.similar_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_like_lines_that_each_occur_once_keep_the_first(spark, step):
+    two = "the remarkable lighthouse overlooks {} particularly treacherous stretch of northern coastline"
+    three = "several experienced gardeners recommended planting {} strawberries underneath the greenhouse"
+    texts = [two.format(w) for w in ("a", "one")][::step] + [three.format(w) for w in ("the", "some", "my")][::step]
+    docs = spark.createDataFrame([(i, t, "", 0, "") for i, t in enumerate(texts)], DOCS)
+    assert {(r.doc_id, r.kept_doc_id) for r in lines.similar_lines(docs).collect()} == {(1, 0), (3, 2), (4, 2)}
+
+
 def test_quality_rules_keep_clean_texts(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(10, 50)], "doc_id long, quality int, toxic int")
     model = quality.fit(docs, labels)
