@@ -137,6 +137,17 @@ def test_quality_rules_keep_clean_texts(spark, docs, empty):
     assert quality.judged(empty, quality.fit(empty, labels)).count() == 0
 
 
+def test_short_trusted_texts_do_not_let_bad_ones_pass(spark):
+    random.seed(3)
+    make = lambda kind, n: " ".join(random.choices([f"{kind}{i}" for i in range(50)], k=n))
+    # Made up for the test: trusted texts, trusted scraps of what fills bad texts, and bad texts.
+    found = [make("fine", 80) for _ in range(150)] + ["offer"] * 2 + [make("fine", 40) + " offer" * 5 + " " + make("bad", 40) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, "", 0, "") for i, t in enumerate(found)], DOCS)
+    labels = spark.createDataFrame([(i, 1, 0) for i in [*range(100), 150, 151]], "doc_id long, quality int, toxic int")
+    kept = {r["row"].doc_id for r in quality.judged(docs, quality.fit(docs, labels)).where("kept").collect()}
+    assert len(kept & set(range(100, 150))) >= 45 and not kept & set(range(150, 192))
+
+
 def test_items_are_found_in_long_texts(spark, docs, texts, empty):
     item = " ".join(texts[8].split()[4000:4040])
     items = spark.createDataFrame([(1, item.upper() + "!"), (2, "too short"), (3, None)], "item_id long, text string")
