@@ -48,9 +48,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each text (and at the end)."""
-    solid = ~WHITE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each text (and at the end).
+
+    ``white`` tells for each byte whether it separates words.
+    """
+    solid = ~white[data]
     filled = offsets[:-1] < offsets[1:]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
@@ -70,7 +73,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers (or more) of the polynomials' base, and their inverses."""
     global _powers, _inverses
     if len(_powers) < n:
         n = max(n, 2 * len(_powers))
@@ -92,7 +96,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: in
         low = starts[i]
         j = max(i + 1, int(np.searchsorted(starts, low + step)))
         high = ends[j - 1]
-        powers, inverses = _power_tables(int(high - low) + 1)
+        powers, inverses = power_tables(int(high - low) + 1)
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * powers[: high - low], out=sums[1:])
         a, b = starts[i:j] - low, ends[i:j] - low
@@ -108,6 +112,27 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def word_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of ``data`` as an Arrow column of bytes."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[ragged(starts, lengths)])])
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> pa.Array:
+    """One string per text: its words with a space between; text t has the words ``first[t]`` up to ``first[t + 1]``."""
+    lengths = ends - starts
+    after = np.concatenate([[0], np.cumsum(lengths + 1)])
+    out = np.full(after[-1], 32, np.uint8)
+    out[ragged(after[:-1], lengths)] = data[ragged(starts, lengths)]
+    # The space behind a text's last word is cut off.
+    cut = np.ones(len(out), bool)
+    last = first[1:][first[1:] > first[:-1]]
+    cut[after[last] - 1] = False
+    counts = after[first] - np.concatenate([[0], np.cumsum(first[1:] > first[:-1])])
+    return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(counts.astype(np.int64)), pa.py_buffer(out[cut])).cast(pa.string())
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the place of one occurrence of each, and each key's number among them."""
     order = np.argsort(keys)

@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 REPLY = "slice long, part int, answer binary, distinct long"
 
 
-def cut_keys(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where to cut ascending keys so that equal keys of all slices get the same part number."""
-    width = (1 << 64) // parts + 1
-    return np.searchsorted(keys, np.array([min(width * p, (1 << 64) - 1) for p in range(parts)], np.uint64)).tolist() + [len(keys)]
+def cut_keys(keys: np.ndarray, parts: int) -> tuple[list[int], list[int]]:
+    """The parts that hold any of the ascending keys, and where each begins, plus the end.
+
+    Equal keys of all slices lie in the same part.
+    """
+    part = keys // np.uint64((1 << 64) // parts + 1)
+    new = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    return part[new].tolist(), [*new.tolist(), len(keys)]
 
 
-def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.ndarray], keys: int, part_keys: int = 2 << 20) -> DataFrame:
+def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.ndarray], keys: int, part_keys: int = 1 << 19) -> DataFrame:
     """Combine the values of equal keys over all slices and answer each slice.
 
     ``slices`` has ``slice`` (long), ``keys`` (uint64, ascending, distinct) and
@@ -38,8 +42,8 @@ def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.n
     def send(batches):
         for batch in batches:
             for number, keys, values in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "values"))):
-                cuts = cut_keys(np.frombuffer(keys, np.uint64), parts)
-                rows = [{"part": p, "slice": number, "keys": keys[8 * a : 8 * b], "values": values[8 * a : 8 * b]} for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                held, cuts = cut_keys(np.frombuffer(keys, np.uint64), parts)
+                rows = [{"part": p, "slice": number, "keys": keys[8 * a : 8 * b], "values": values[8 * a : 8 * b]} for p, a, b in zip(held, cuts, cuts[1:])]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())]))
 
     def answer(table: pa.Table) -> pa.Table:

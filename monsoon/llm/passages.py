@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monsoon.llm.blocks import _power_tables, distinct, mix, ragged, small_batches, text_bytes
+from monsoon.llm.blocks import distinct, mix, power_tables, ragged, small_batches, text_bytes
 from monsoon.llm.exchange import by_slice, combine, cut_keys
 from monsoon.llm.storage import bucketed, saved, share_package
 from monsoon.llm.suffix_array import common_prefixes, suffix_array
@@ -36,7 +36,7 @@ _SENT = pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("docs", pa.bina
 def _hashes(data: np.ndarray, size: int, step: int = 1 << 19) -> np.ndarray:
     """The hash of each run of ``size`` bytes."""
     out = np.empty(max(0, len(data) - size + 1), np.uint64)
-    powers, inverses = _power_tables(step + size + 1)
+    powers, inverses = power_tables(step + size + 1)
     for low in range(0, len(out), step):
         part = data[low : low + step + size - 1].astype(np.uint64) + np.uint64(1)
         sums = np.zeros(len(part) + 1, np.uint64)
@@ -99,7 +99,7 @@ def _segments(row: dict, length: int) -> dict:
     starts, strings, anchors, doc = starts[shared], strings[shared], anchors[shared], doc[shared]
     data = np.frombuffer(row["data"], np.uint8)
     ends = starts + strings + length - 1
-    powers, inverses = _power_tables(len(data) + 1)
+    powers, inverses = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     prints = mix((sums[ends] - sums[starts]) * inverses[starts]) + strings.astype(np.uint64)
@@ -122,7 +122,7 @@ def _begin_earlier(docs: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, d
     """
     starts = np.cumsum(lengths) - lengths
     prints = np.empty(len(starts), np.uint64)
-    powers, inverses = _power_tables(len(data) + 1)
+    powers, inverses = power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     prints = mix((sums[starts + lengths] - sums[starts]) * inverses[starts]) + lengths.astype(np.uint64)
@@ -191,11 +191,10 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each(batches):
             found, data = _segments(row, length), np.frombuffer(row["data"], np.uint8)
-            cuts = cut_keys(found["anchor"], parts)
+            held, cuts = cut_keys(found["anchor"].view(np.uint64), parts)
             rows = [
                 {"part": p, "slice": row["slice"], "docs": found["doc"][a:b].tobytes(), "lengths": found["length"][a:b].tobytes(), "anchors": found["anchor"][a:b].tobytes(), "data": data[ragged(found["start"][a:b], found["length"][a:b])].tobytes()}
-                for p, (a, b) in enumerate(zip(cuts, cuts[1:]))
-                if a < b
+                for p, a, b in zip(held, cuts, cuts[1:])
             ]
             yield pa.RecordBatch.from_pylist(rows, _SENT)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.config import run_dir
-from monsoon.llm import decontaminate, language_model, lines, packing, passages, quality, simhash, token_counts, token_files, url_filter
+from monsoon.llm import decontaminate, language_model, lines, packing, passages, phrases, quality, simhash, token_counts, token_files, url_filter
 from monsoon.sources.tables import read_table
 
 
@@ -88,3 +88,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.without_repeats(read_table(spark, data_dir, "documents"), length=50)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmest phrases of two to four words of every language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
