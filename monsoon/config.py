@@ -51,8 +51,12 @@ STREAM_WATERMARK = "10 minutes"
 
 #: Salts of the live join: orders spread over this many keys per time bucket,
 #: readings are copied to each. Raise it with the live order rate through the
-#: session setting ``monsoon.stream.join.salts``.
-STREAM_JOIN_SALTS = 64
+#: session setting ``monsoon.stream.join.salts``; each copy of a reading is join state.
+STREAM_JOIN_SALTS = 2
+
+#: Speeds of a delivery motorbike on dry and on flooded streets, km/h.
+DRY_KMH = 25.0
+FLOODED_KMH = 5.0
 
 #: Context tables (one row per hour or so) are broadcast to the order table when
 #: their checked row count is at most this (57 years of hourly rows); otherwise

@@ -579,3 +579,37 @@ SELECT c.window_start, c.cell_lat, c.cell_lng, c.reports, c.avg_depth_cm, c.max_
        CASE k.rank WHEN 3 THEN 'high' WHEN 2 THEN 'medium' WHEN 1 THEN 'low' END AS catalog_severity
 FROM cells c LEFT JOIN catalog k ON c.cell_lat = k.cell_lat AND c.cell_lng = k.cell_lng
 """
+
+
+_NEAR = (
+    "2 * 6371000 * asin(least(1.0, sqrt(pow(sin(radians(f.lat - e.{end}Lat) / 2), 2) "
+    "+ cos(radians(e.{end}Lat)) * cos(radians(f.lat)) * pow(sin(radians(f.lng - e.{end}Lng) / 2), 2)))) <= 1000"
+)
+
+LOCAL_FLOOD_LATENESS_SQL = LAYERS_SQL + f"""
+, placed AS (
+  SELECT e.*, CASE
+    WHEN EXISTS (SELECT 1 FROM cleaned_flood f WHERE f.hour_timestamp = e.hour_timestamp
+                 AND ({_NEAR.format(end='sender')} OR {_NEAR.format(end='receiver')})) THEN 'near'
+    WHEN has_flood = 1 THEN 'elsewhere' ELSE 'none' END AS flood_proximity
+  FROM express e
+)
+SELECT flood_proximity, count(*) AS orders, {_r('avg(delay_min)', 2)} AS avg_delay_min, {_late_rate()} AS late_rate_pct
+FROM placed GROUP BY flood_proximity
+"""
+
+
+def _area_sql(end: str) -> str:
+    down = lambda c: f"printf('%.2f', floor(CAST({c} AS DECIMAL(20,12)) * 100) / 100)"
+    return f"{down(end + 'Lat')} || ',' || {down(end + 'Lng')}"
+
+
+ROUTE_FEATURE_STORE_SQL = LAYERS_SQL + f"""
+SELECT {_area_sql('sender')} AS from_area, {_area_sql('receiver')} AS to_area, spatial_context AS context_segment,
+       count(*) AS orders, avg(actual_duration_min) AS avg_duration_min, avg(shippingDistance) AS avg_distance_m,
+       avg(shippingDistance / actual_duration_min) AS avg_efficiency
+FROM segmented
+WHERE actual_duration_min > 0 AND shippingDistance IS NOT NULL AND senderLat IS NOT NULL AND senderLng IS NOT NULL
+  AND receiverLat IS NOT NULL AND receiverLng IS NOT NULL
+GROUP BY ALL
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from monsoon import config
-from monsoon.operators import feeds, flood as fl, impact, quality as Q, reports as R
+from monsoon.operators import detours, feeds, flood as fl, impact, quality as Q, reports as R, routes
 from monsoon.plans import batch_jobs, layers
+from monsoon.sources.current import publish
 from monsoon.sources.files import csv_report_sink, parquet_sink
 
 
@@ -209,3 +210,24 @@ def flood_prone_area_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express lateness inside versus outside map cells with flood-prone catalog points."""
     catalog = Q.check_catalog_shape(layers.raw(spark, data_dir, "flood_points"))
     return R.flood_prone_area_lateness(layers.features(spark, data_dir), fl.catalog_cells(catalog))
+
+
+# Orders and floods on the map.
+
+def local_flood_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Express lateness with a flood near the order's sender or receiver, elsewhere in the city, or nowhere."""
+    return routes.local_flood_lateness(layers.features(spark, data_dir), layers.cleaned_flood(spark, data_dir))
+
+
+def flood_aware_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery's shortest way over the roads, and the one around the streets flooded in its hour."""
+    catalog = Q.check_catalog_shape(layers.raw(spark, data_dir, "flood_points"))
+    orders, edges = layers.processed_orders(spark, data_dir), layers.raw(spark, data_dir, "road_edges")
+    return detours.flood_aware_routes(orders, layers.cleaned_flood(spark, data_dir), catalog, edges)
+
+
+def route_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel time per pair of city areas and context, stored for look-ups of one pair (``routes.routes_between``)."""
+    path = routes.store_route_features(routes.route_features(layers.features(spark, data_dir)), config.run_dir(spark, "route_features"))
+    publish(spark, "route_features", path)
+    return spark.read.parquet(path).drop("shelves", "shelf")

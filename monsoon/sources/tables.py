@@ -11,6 +11,7 @@ RAW_TABLES = (
     "weather_hourly",
     "market_snapshots",
     "flood_points",
+    "road_edges",
     "flood_reports",
     "order_messages",
     "weather_readings",

@@ -6,8 +6,8 @@ time and a salt drawn from its message id; each reading is copied into every
 bucket its +-10-minute window touches (at most two) and into every salt. An
 order therefore meets every reading within range exactly once, and both the
 backlog of a replay (many buckets) and live traffic (one or two buckets,
-spread over the salts) are shared by many tasks. The reading side is tiny
-(one reading per five minutes), so the copies cost nothing.
+spread over the salts) are shared by many tasks. Each copy of a reading is kept
+as join state, so there are few salts unless a busy live topic asks for more.
 
 State. Both sides carry a 10-minute event-time watermark and the join keeps
 the exact time range in its condition, so Spark evicts order and reading

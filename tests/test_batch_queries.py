@@ -53,6 +53,8 @@ CASES = [
     ("flood_prone_area_lateness", X.FLOOD_PRONE_AREA_LATENESS_SQL, False),
     ("weather_impact_score", X.WEATHER_IMPACT_SCORE_SQL, False),
     ("estimated_driver_income", X.ESTIMATED_DRIVER_INCOME_SQL, False),
+    ("local_flood_lateness", X.LOCAL_FLOOD_LATENESS_SQL, False),
+    ("route_feature_store", X.ROUTE_FEATURE_STORE_SQL, False),
     ("live_flood_heatmap", X.LIVE_FLOOD_HEATMAP_SQL, False),
 ]
 
@@ -63,7 +65,8 @@ def test_small(spark, small, name, sql, ordered):
 
 
 MEDIUM = ["build_final_features", "compound_risk", "income_penalty", "route_summary", "validate_orders",
-          "flatten_weather_responses", "shipper_income_by_context", "hourly_context"]
+          "flatten_weather_responses", "shipper_income_by_context", "hourly_context",
+          "local_flood_lateness", "route_feature_store"]
 
 
 @pytest.mark.parametrize("name", MEDIUM)
