@@ -14,9 +14,10 @@ import os
 
 from monsoon import config
 from monsoon.operators import detours, feeds, flood as fl, impact, quality as Q, reports as R, routes
-from monsoon.plans import batch_jobs, layers
+from monsoon.plans import batch_jobs, daily, layers
 from monsoon.sources.current import publish
-from monsoon.sources.files import csv_report_sink, parquet_sink
+from monsoon.schemas import CSV_FEEDS
+from monsoon.sources.files import csv_feed_sink, csv_report_sink, parquet_sink
 
 
 # Processed layers and the jobs that write them.
@@ -231,3 +232,11 @@ def route_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     path = routes.store_route_features(routes.route_features(layers.features(spark, data_dir)), config.run_dir(spark, "route_features"))
     publish(spark, "route_features", path)
     return spark.read.parquet(path).drop("shelves", "shelf")
+
+
+def run_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw tables as CSV feeds and run the daily batch on those; one row per number of its reports."""
+    out = config.run_dir(spark, "daily_batch")
+    for feed in CSV_FEEDS:
+        csv_feed_sink(layers.raw(spark, data_dir, feed), os.path.join(out, "feeds", feed), feed)
+    return daily.run_daily_batch(spark, os.path.join(out, "feeds"), out)

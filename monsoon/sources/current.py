@@ -23,8 +23,13 @@ def _published(spark: SparkSession) -> str:
 
 def publish(spark: SparkSession, layer: str, path: str) -> None:
     """Make the table at ``path`` the current version of ``layer``."""
-    row = spark.range(1).select(F.lit(layer).alias("layer"), F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
-    row.coalesce(1).write.mode("append").parquet(_published(spark))
+    publish_run(spark, {layer: path})
+
+
+def publish_run(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Make the tables of a finished run current, all at once: they are named in one new file."""
+    rows = spark.createDataFrame(list(paths.items()), "layer string, path string").withColumn("published_at", F.current_timestamp())
+    rows.coalesce(1).write.mode("append").parquet(_published(spark))
 
 
 def current_layer(spark: SparkSession, layer: str) -> DataFrame:

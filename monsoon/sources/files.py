@@ -11,7 +11,24 @@ from pyspark.sql.types import StructType
 from monsoon.schemas import CSV_FEEDS
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+#: CSV settings that bring every value back: quotes are doubled, an empty text is quoted
+#: and a NULL is not, outer spaces and line breaks stay, and times keep their microseconds.
+FEED_FORMAT = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+}
+
+
+#: What the reader takes an unquoted empty cell for, so that it differs from a quoted one:
+#: U+FFFF, which Unicode keeps out of texts.
+_NO_VALUE = "\uffff"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read a CSV with a header, binding columns by position to ``schema``.
 
     Cells that do not fit their type become NULL (permissive mode); the header
@@ -21,6 +38,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         spark.read.option("header", "true")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
+        .options(**options)
         .schema(schema)
         .csv(path)
     )
@@ -64,4 +82,14 @@ def csv_part_file(path: str) -> str | None:
 def csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read one of the four raw CSV feeds (``deliveries``, ``weather_hourly``,
     ``flood_reports``, ``market_snapshots``) with its fixed schema."""
-    return csv_scan(spark, path, CSV_FEEDS[feed])
+    return csv_scan(spark, path, CSV_FEEDS[feed], **FEED_FORMAT, nullValue=_NO_VALUE)
+
+
+def csv_feed_sink(df: DataFrame, path: str, feed: str) -> str:
+    """Write a raw table as the CSV feed that ``csv_feed`` reads back unchanged, one file per task.
+
+    A file with line breaks in its values is read by one task, so large tables need many files.
+    """
+    columns = [df[field.name].cast(field.dataType) for field in CSV_FEEDS[feed]]
+    df.select(*columns).write.mode("errorifexists").options(**FEED_FORMAT).csv(path)
+    return path

@@ -127,3 +127,20 @@ SELECT coalesce(order_id, 'F-' || md5(file_path)) AS order_id,
        weight, sender_lat, sender_lng, receiver_lat, receiver_lng, serviceType, file_path
 FROM parsed
 """
+
+_FLOOD_TEXT = """replace(replace("timestamp", 'T', ' '), 'Z', '')"""
+
+CUSTOMER_DELAY_ALERTS_SQL = STREAMS_SQL + f"""
+, reports AS (
+  SELECT 'rain' AS reason, "timestamp" AS at FROM readings WHERE prcp_mm > 5
+  UNION ALL
+  SELECT 'flood', CASE WHEN regexp_matches("timestamp", '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}(:\\d{{2}})?Z?$')
+    THEN try_strptime({_FLOOD_TEXT} || CASE WHEN length({_FLOOD_TEXT}) = 16 THEN ':00' ELSE '' END, '%Y-%m-%d %H:%M:%S') END
+  FROM flood_reports
+  WHERE lat BETWEEN 10.4 AND 11.2 AND lng BETWEEN 106.3 AND 107.1 AND (coalesce(verified, false) OR coalesce(source IN ('iot', 'station'), false))
+)
+SELECT DISTINCT o.order_id, r.reason, o.event_time AS order_time
+FROM orders o JOIN reports r
+  ON r.at BETWEEN o.event_time AND o.event_time + CASE o.serviceType WHEN '3h' THEN INTERVAL 3 HOUR ELSE INTERVAL 5 HOUR END
+WHERE o.serviceType IN ('3h', '5h') AND o.order_id IS NOT NULL
+"""

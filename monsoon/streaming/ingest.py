@@ -122,10 +122,10 @@ def _batch_writer(orders_path: str, quarantine_path: str):
         fresh = _earliest_per_order(decode_orders(batch.filter(usable))).withColumn("order_date", F.to_date("createdAt"))
         # A replayed batch finds its messages and orders already stored. An order may
         # come back with another creation time, so all dates count.
-        seen = _stored(spark, quarantine_path, "message_id")
+        seen = stored_columns(spark, quarantine_path, "message_id")
         new = bad if seen is None else bad.join(seen, "message_id", "left_anti")
         new.write.mode("append").partitionBy("arrival_date").parquet(quarantine_path)
-        seen = _stored(spark, orders_path, "order_id", "kafka_timestamp", "message_id")
+        seen = stored_columns(spark, orders_path, "order_id", "kafka_timestamp", "message_id")
         if seen is not None:
             order = F.struct("kafka_timestamp", "message_id")
             seen = seen.groupBy("order_id").agg(F.min(order).alias("stored"))
@@ -135,7 +135,7 @@ def _batch_writer(orders_path: str, quarantine_path: str):
     return write
 
 
-def _stored(spark: SparkSession, path: str, *columns: str) -> DataFrame | None:
+def stored_columns(spark: SparkSession, path: str, *columns: str) -> DataFrame | None:
     """The given columns of the table at ``path``, or None before its first batch."""
     try:
         return spark.read.parquet(path).select(*columns)
