@@ -27,6 +27,16 @@ def cut_keys(keys: np.ndarray, parts: int) -> tuple[list[int], list[int]]:
     return part[new].tolist(), [*new.tolist(), len(keys)]
 
 
+def _planes(packed: bytes) -> bytes:
+    """The first bytes of all 8-byte numbers, then the second ones, and so on: those that differ little compress well."""
+    return np.frombuffer(packed, np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all rows of a column that ``_planes`` made."""
+    return np.concatenate([np.frombuffer(piece.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for piece in column])
+
+
 def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.ndarray], keys: int, part_keys: int = 1 << 19) -> DataFrame:
     """Combine the values of equal keys over all slices and answer each slice.
 
@@ -43,22 +53,20 @@ def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.n
         for batch in batches:
             for number, keys, values in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "values"))):
                 held, cuts = cut_keys(np.frombuffer(keys, np.uint64), parts)
-                rows = [{"part": p, "slice": number, "keys": keys[8 * a : 8 * b], "values": values[8 * a : 8 * b]} for p, a, b in zip(held, cuts, cuts[1:])]
+                rows = [{"part": p, "slice": number, "keys": _planes(keys[8 * a : 8 * b]), "values": _planes(values[8 * a : 8 * b])} for p, a, b in zip(held, cuts, cuts[1:])]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())]))
 
     def answer(table: pa.Table) -> pa.Table:
-        packed = table.column("keys").to_pylist()
-        keys = np.frombuffer(b"".join(packed), np.uint64)
-        values = np.frombuffer(b"".join(table.column("values").to_pylist()), np.int64)
+        keys, values = _numbers(table.column("keys"), np.uint64), _numbers(table.column("values"), np.int64)
         order = np.argsort(keys, kind="stable")
         new = np.ones(len(keys), bool)
         new[1:] = keys[order][1:] != keys[order][:-1]
         found = combiner(values[order], np.flatnonzero(new))
         out = np.empty(len(keys), np.int64)
         out[order] = found[np.cumsum(new) - 1]
-        data, ends = out.tobytes(), np.cumsum([0, *map(len, packed)]).tolist()
+        data, ends = out.tobytes(), np.cumsum([0, *(len(piece.as_buffer()) for piece in table.column("keys"))]).tolist()
         answers = pa.array([data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
-        distinct = pa.array(np.full(len(packed), int((found > 0).sum())))
+        distinct = pa.array(np.full(len(table), int((found > 0).sum())))
         return pa.table({"slice": table.column("slice"), "part": table.column("part"), "answer": answers, "distinct": distinct})
 
     sent = slices.select("slice", "keys", "values").mapInArrow(send, "part int, slice long, keys binary, values binary")

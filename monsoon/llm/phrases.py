@@ -63,7 +63,8 @@ class _Runs:
         return np.flatnonzero(self.reach >= size)
 
     def prints(self, starts: np.ndarray, size: int) -> np.ndarray:
-        return mix((self.sums[starts + size] - self.sums[starts]) * self.inverses[starts] + self.seed + np.uint64(size))
+        """48 bits are enough, as texts settle what shares a fingerprint; the rest compresses away."""
+        return mix((self.sums[starts + size] - self.sums[starts]) * self.inverses[starts] + self.seed + np.uint64(size)) & ~np.uint64(0xFFFF)
 
 
 def _totals(answers: pa.Scalar, number: np.ndarray) -> np.ndarray:
@@ -110,7 +111,7 @@ def _slices(docs: DataFrame, longest: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in small_batches(batches, "text", 6 << 20):
+        for batch in small_batches(batches, "text", 4 << 20):
             for lang in pc.unique(batch.column("lang")).to_pylist():
                 data, offsets = text_bytes(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
                 data = LOWER[data]
