@@ -57,6 +57,22 @@ def _sketches(texts: pa.Array, share: float, shingle: int) -> pa.Array:
     return _packed(np.unique((text[kept].astype(np.uint64) << np.uint64(32)) + low), len(counts))
 
 
+def sketches(texts: pa.Array, share: float = 1 / 8, shingle: int = 5) -> pa.Array:
+    """The sketch of every text of an Arrow column; see ``with_fingerprints``."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    found = [_sketches(piece.column(0), share, shingle) for piece in small_batches([batch], "text", 4 << 20)]
+    return pa.concat_arrays(found) if found else pa.array([], pa.binary())
+
+
+def likenesses(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The likeness of two columns of sketches, row by row; see ``likeness``."""
+    (left, some), (right, more) = _keys(a), _keys(b)
+    shared = np.intersect1d(left, right, assume_unique=True) >> np.uint64(32)
+    both = np.bincount(shared.astype(np.int64), minlength=len(some))
+    smaller = np.minimum(some, more)
+    return pa.array(np.where(smaller > 0, both / np.maximum(smaller, 1), (some == more).astype(float)))
+
+
 def with_fingerprints(df: DataFrame, text: str = "text", into: str = "fingerprint", share: float = 1 / 8, shingle: int = 5) -> DataFrame:
     """``df`` with the sketch of column ``text`` as the binary column ``into``, replacing one of that name.
 
@@ -68,9 +84,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", into: str = "fingerprin
 
     @F.arrow_udf(BinaryType())
     def sketch(column: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([column], ["text"])
-        found = [_sketches(piece.column(0), share, shingle) for piece in small_batches([batch], "text")]
-        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
+        return sketches(column, share, shingle)
 
     share_package(df.sparkSession)
     return df.withColumn(into, sketch(F.col(text)))
@@ -78,11 +92,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", into: str = "fingerprin
 
 @F.arrow_udf(DoubleType())
 def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    (left, some), (right, more) = _keys(a), _keys(b)
-    shared = np.intersect1d(left, right, assume_unique=True) >> np.uint64(32)
-    both = np.bincount(shared.astype(np.int64), minlength=len(some))
-    smaller = np.minimum(some, more)
-    return pa.array(np.where(smaller > 0, both / np.maximum(smaller, 1), (some == more).astype(float)))
+    return likenesses(a, b)
 
 
 @F.arrow_udf(BinaryType())
