@@ -18,6 +18,10 @@ from monsoon.operators.flood import cell_of
 from monsoon.functions.numeric import round_half_up, haversine_m, pearson, ratio_skipping_zero
 
 
+#: Order status of a cancelled delivery, in lower case.
+CANCELLED = "cancelled"
+
+
 def _pct(part, whole):
     return round_half_up(part / whole * 100, 2)
 
@@ -107,6 +111,21 @@ def pricing_what_if(features: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_by_context(features: DataFrame) -> DataFrame:
+    """Cancelled orders of all services by economic context; a missing status is not cancelled."""
+    cancelled = F.count_if(F.lower(F.trim("orderStatus")) == CANCELLED)
+    counted = features.groupBy(L.economic_context().alias("context_segment")).agg(F.count("*").alias("orders"), cancelled.alias("cancelled"))
+    return counted.withColumn("cancellation_rate_pct", _pct(F.col("cancelled"), F.col("orders")))
+
+
+def rainy_day_incentives(features: DataFrame, share: float = 0.9) -> DataFrame:
+    """The smallest fee multiplier, at least 1, that brings a context's income per minute to ``share`` of the normal one."""
+    incomes = features.groupBy(L.economic_context().alias("context_segment")).agg(_income_per_min().alias("income_per_min"))
+    normal = F.max(F.when(F.col("context_segment") == "normal", F.col("income_per_min"))).over(Window.partitionBy(F.lit(1)))
+    needed = F.when((F.col("normal") > 0) & (F.col("income_per_min") > 0), F.greatest(F.lit(1.0), F.try_divide(share * F.col("normal"), F.col("income_per_min"))))
+    return incomes.withColumn("normal", normal).select("context_segment", "income_per_min", needed.alias("required_multiplier"))
+
+
 def _positive_duration(features: DataFrame) -> DataFrame:
     return features.filter(F.col("actual_duration_min") > 0)
 

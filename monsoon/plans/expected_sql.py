@@ -613,3 +613,17 @@ WHERE actual_duration_min > 0 AND shippingDistance IS NOT NULL AND senderLat IS
   AND receiverLat IS NOT NULL AND receiverLng IS NOT NULL
 GROUP BY ALL
 """
+
+CANCELLATION_BY_CONTEXT_SQL = LAYERS_SQL + f"""
+SELECT economic_context AS context_segment, count(*) AS orders,
+       count(*) FILTER (lower(trim(orderStatus)) = 'cancelled') AS cancelled,
+       {_r("100 * count(*) FILTER (lower(trim(orderStatus)) = 'cancelled') / count(*)", 2)} AS cancellation_rate_pct
+FROM segmented GROUP BY economic_context
+"""
+
+RAINY_DAY_INCENTIVES_SQL = LAYERS_SQL + """
+, incomes AS (SELECT economic_context AS context_segment, avg(income_per_min) AS income_per_min FROM segmented GROUP BY ALL)
+SELECT context_segment, income_per_min,
+       CASE WHEN income_per_min > 0 AND normal > 0 THEN greatest(1.0, 0.9 * normal / income_per_min) END AS required_multiplier
+FROM incomes, (SELECT max(income_per_min) AS normal FROM incomes WHERE context_segment = 'normal')
+"""

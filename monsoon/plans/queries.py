@@ -110,6 +110,8 @@ top_late_shippers = _over_features(R.top_late_shippers)
 segment_definition_crosstab = _over_features(R.segment_definition_crosstab)
 sla_compliance_by_segment = _over_features(R.sla_compliance_by_segment)
 peak_hour_delay = _over_features(R.peak_hour_delay)
+cancellation_by_context = _over_features(R.cancellation_by_context)
+rainy_day_incentives = _over_features(R.rainy_day_incentives)
 
 
 def congestion_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

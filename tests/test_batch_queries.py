@@ -53,6 +53,8 @@ CASES = [
     ("flood_prone_area_lateness", X.FLOOD_PRONE_AREA_LATENESS_SQL, False),
     ("weather_impact_score", X.WEATHER_IMPACT_SCORE_SQL, False),
     ("estimated_driver_income", X.ESTIMATED_DRIVER_INCOME_SQL, False),
+    ("cancellation_by_context", X.CANCELLATION_BY_CONTEXT_SQL, False),
+    ("rainy_day_incentives", X.RAINY_DAY_INCENTIVES_SQL, False),
     ("local_flood_lateness", X.LOCAL_FLOOD_LATENESS_SQL, False),
     ("route_feature_store", X.ROUTE_FEATURE_STORE_SQL, False),
     ("live_flood_heatmap", X.LIVE_FLOOD_HEATMAP_SQL, False),
