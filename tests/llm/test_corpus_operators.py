@@ -4,6 +4,9 @@ import hashlib
 import os
 import random
 import tempfile
+from collections import Counter
+from math import log2, log10
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -169,6 +172,42 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_scores_equal_a_plain_backoff_model(spark):
+    random.seed(2)
+    texts = [" ".join(random.choices("abcdef", [9, 5, 3, 2, 1, 1], k=random.randint(0, 40))) for _ in range(60)] + [None, "", "A b", "A b", "new words", "a " * 700]
+    ids = [*range(len(texts) - 1), 3]
+    docs = spark.createDataFrame([(i, t, "", 0, "") for i, t in zip(ids, texts)], DOCS)
+    sequences = [["", "", *(t or "").lower().split(), "<end>"] for t in texts]
+    trained = [s for i, s in zip(ids, sequences) if crc32(str(i).encode()) % 5 != 1]
+    runs = Counter(tuple(s[i - k : i + 1]) for s in trained for i in range(2, len(s)) for k in range(3))
+    states = Counter(tuple(s[i - k : i]) for s in trained for i in range(2, len(s)) for k in range(3))
+    level = lambda n: int(2 * log2(n))
+    n, new = Counter(), Counter()
+    for s in trained:
+        for i in range(2, len(s)):
+            for k in (1, 2):
+                if states[tuple(s[i - k : i])] > 1:
+                    key = k, level(states[tuple(s[i - k : i])] - 1)
+                    n[key] += 1
+                    new[key] += runs[tuple(s[i - k : i + 1])] == 1
+    total, known = states[()], sum(len(run) == 1 for run in runs)
+
+    def chance(s, i, k):
+        state, run = tuple(s[i - k : i]), tuple(s[i - k : i + 1])
+        if not k:
+            return (runs[run] + 0.5) / (total + 0.5 * (known + 1))
+        if not states[state]:
+            return chance(s, i, k - 1)
+        key = k, level(states[state])
+        fail = (new[key] + 1) / (n[key] + 2)
+        return fail * chance(s, i, k - 1) + (1 - fail) * runs[run] / states[state]
+
+    expected = sorted((i, *(round(sum(log10(chance(s, j, k)) for j in range(2, len(s))), 6) for k in (0, 2))) for i, s in zip(ids, sequences))
+    rows = language_model.score_documents(docs).collect()
+    found = sorted((r.doc_id, round(r.base_score, 6), round(r.score, 6)) for r in rows)
+    assert np.allclose(found, expected, atol=1e-5) and {r.train_tokens for r in rows} == {total}
+
+
 def test_rules_come_before_the_model(spark):
     urls = ["http://a.com/x", "http://EXAMPLE.com/en/1", "http://www.example.com/en/1", "http://b.net/es/2", "http://b.org/fr/3", "none", None, "http://xcom/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
