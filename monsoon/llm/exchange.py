@@ -38,16 +38,16 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def unpacked(pieces: list[bytes]) -> np.ndarray:
-    """A slice's answers from a ``combine`` with ``dense``."""
+    """A slice's answers from a ``combine`` with ``bits``."""
     return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(piece, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for piece in pieces)])
 
 
-def _gaps(keys: bytes) -> bytes:
-    """The first key and each one's distance from the key before it."""
-    return np.diff(np.frombuffer(keys, np.uint64), prepend=np.uint64(0)).tobytes()
+def _gaps(keys: bytes, bits: int) -> bytes:
+    """The upper ``bits`` of the first key, and each key's distance from the one before it."""
+    return np.diff(np.frombuffer(keys, np.uint64) >> np.uint64(64 - bits), prepend=np.uint64(0)).tobytes()
 
 
-def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.ndarray], keys: int, part_keys: int = 1 << 19, dense: bool = False) -> DataFrame:
+def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.ndarray], keys: int, part_keys: int = 1 << 19, bits: int | None = None) -> DataFrame:
     """Combine the values of equal keys over all slices and answer each slice.
 
     ``slices`` has ``slice`` (long), ``keys`` (uint64, ascending, distinct) and
@@ -55,9 +55,9 @@ def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.n
     the start of each key's run. ``keys`` is the number of keys that all slices hold,
     or a little more; a part has about ``part_keys``. Returns rows of ``slice``, ``part``, ``answer`` (the
     combined value of each of the slice's keys in that part, in order) and
-    ``distinct`` (keys of the part with a positive answer). With ``dense``, keys travel
-    as gaps, which saves bytes where slices hold very many keys, and ``unpacked`` reads
-    the answers.
+    ``distinct`` (keys of the part with a positive answer). With ``bits``, only
+    that many upper bits of a key may be set; keys then travel as gaps, which saves
+    bytes where slices hold very many, and ``unpacked`` reads the answers.
     """
     parts = max(int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-keys // part_keys))
 
@@ -66,16 +66,16 @@ def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.n
             for number, keys, values in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "values"))):
                 held, cuts = cut_keys(np.frombuffer(keys, np.uint64), parts)
                 own = [keys[8 * a : 8 * b] for a, b in zip(cuts, cuts[1:])]
-                own = map(_gaps, own) if dense else own
+                own = [_gaps(k, bits) for k in own] if bits else own
                 rows = [{"part": p, "slice": number, "keys": _planes(k), "values": _planes(values[8 * a : 8 * b])} for p, k, a, b in zip(held, own, cuts, cuts[1:])]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())]))
 
     def answer(table: pa.Table) -> pa.Table:
         keys, values = _numbers(table.column("keys"), np.uint64), _numbers(table.column("values"), np.int64)
         ends = np.cumsum([0, *(len(piece.as_buffer()) for piece in table.column("keys"))]).tolist()
-        if dense:
+        if bits:
             for a, b in zip(ends, ends[1:]):
-                np.cumsum(keys[a // 8 : b // 8], out=keys[a // 8 : b // 8])
+                keys[a // 8 : b // 8] = np.cumsum(keys[a // 8 : b // 8]) << np.uint64(64 - bits)
         order = np.argsort(keys, kind="stable")
         new = np.ones(len(keys), bool)
         new[1:] = keys[order][1:] != keys[order][:-1]
@@ -83,7 +83,7 @@ def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.n
         out = np.empty(len(keys), np.int64)
         out[order] = found[np.cumsum(new) - 1]
         data = out.tobytes()
-        answers = pa.array([_planes(data[a:b]) if dense else data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+        answers = pa.array([_planes(data[a:b]) if bits else data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
         distinct = pa.array(np.full(len(table), int((found > 0).sum())))
         return pa.table({"slice": table.column("slice"), "part": table.column("part"), "answer": answers, "distinct": distinct})
 

@@ -32,8 +32,9 @@ END = np.uint64(0)
 #: Tokens of the longest state.
 MEMORY = 2
 
-#: Runs are told apart by the upper 56 bits of their hashes.
-_RUN_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+#: Bits of a run's key beyond those that number all runs: one in 65,536 runs shares the key of another, whatever the corpus.
+SPARE_BITS = 16
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LANE = 512
 _LEVELS = 128
@@ -45,23 +46,29 @@ def _held_out(doc_id: int | None, folds: int, fold: int) -> bool:
     return crc32(b"" if doc_id is None else str(doc_id).encode()) % folds == fold
 
 
-def _runs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _places(row: dict) -> np.ndarray:
+    """Which of the slice's distinct tokens each place holds."""
+    return np.frombuffer(row["places"], np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+def _runs(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct runs of two and three tokens of a slice, how often training texts hold each, and those that end at each token."""
-    tokens, lengths = np.frombuffer(row["keys"], np.uint64)[np.frombuffer(row["places"], np.uint32)], np.array(row["lengths"], np.int64)
+    tokens, lengths = np.frombuffer(row["keys"], np.uint64)[_places(row)], np.array(row["lengths"], np.int64)
     last = np.concatenate([[END], tokens[:-1]])
     older = np.concatenate([[END], last[:-1]])
     older[np.cumsum(lengths) - lengths] = END
     pairs = mix(last * _STEP + tokens)
-    keys, _, places = distinct(np.concatenate([pairs, mix(pairs * _STEP + older + np.uint64(1))]) & _RUN_BITS)
+    unused = np.uint64(64 - bits)
+    keys, _, places = distinct(np.concatenate([pairs, mix(pairs * _STEP + older + np.uint64(1))]) >> unused << unused)
     trained = np.tile(np.repeat(~np.array(row["held_out"], bool), lengths), MEMORY)
     return keys, np.bincount(places[trained], minlength=len(keys)).astype(np.int64), places.reshape(MEMORY, -1)
 
 
-def _counts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _counts(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token of a slice: its own count, and for states of one and two tokens, how often training texts hold the state and then the token."""
-    counts, places = np.frombuffer(b"".join(row["words"]), np.int64), np.frombuffer(row["places"], np.uint32)
+    counts, places = unpacked(row["words"]), _places(row)
     lengths, single = np.array(row["lengths"], np.int64), counts[places]
-    follow = unpacked(row["runs"])[_runs(row)[2]]
+    follow = unpacked(row["runs"])[_runs(row, bits)[2]]
     # A state's count is that of the run that ended one token earlier; ends have the smallest key, so they come first.
     states = np.concatenate([np.full((MEMORY, 1), counts[0]), [single[:-1], follow[0, :-1]]], axis=1)
     states[:, np.cumsum(lengths) - lengths] = counts[0]
@@ -131,7 +138,7 @@ def score_documents(docs: DataFrame, folds: int = 5, fold: int = 1) -> DataFrame
             keys, _, places = distinct(tokens)
             trained = places[np.repeat(~out, lengths)]
             values = np.bincount(trained, minlength=len(keys)).astype(np.int64)
-            row = [number, ids, out, lengths, places.astype(np.uint32).tobytes(), keys.tobytes(), values.tobytes(), len(trained)]
+            row = [number, ids, out, lengths, places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), keys.tobytes(), values.tobytes(), len(trained)]
             yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, _SLICE)], schema=_SLICE)
             number += 1
 
@@ -142,7 +149,7 @@ def score_documents(docs: DataFrame, folds: int = 5, fold: int = 1) -> DataFrame
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            keys, values, _ = _runs(row)
+            keys, values, _ = _runs(row, bits)
             columns = [pa.array([row["slice"]]), pa.array([keys.tobytes()], pa.binary()), pa.array([values.tobytes()], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["slice", "keys", "values"])
 
@@ -151,17 +158,18 @@ def score_documents(docs: DataFrame, folds: int = 5, fold: int = 1) -> DataFrame
     slices = bucketed(texts.mapInArrow(cut, "slice long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, places binary, keys binary, values binary, trained long"), "token_slices", "slice")
     size = slices.agg(F.sum("trained"), F.sum(F.length("keys") / 8).cast("long"), F.sum(F.length("places") / 4).cast("long")).first()
     tokens, distinct_tokens, places = (n or 0 for n in size)
-    words = saved(combine(slices, np.add.reduceat, distinct_tokens), "token_counts")
+    words = saved(combine(slices, np.add.reduceat, distinct_tokens, bits=64), "token_counts")
     known = words.groupBy("part").agg(F.max("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
+    bits = min(64, (MEMORY * places).bit_length() + SPARE_BITS)
     asked = slices.select("slice", "held_out", "lengths", "places", "keys").mapInArrow(ask, "slice long, keys binary, values binary")
-    runs = bucketed(by_slice(combine(asked, np.add.reduceat, MEMORY * places, dense=True)).withColumnRenamed("answers", "runs"), "run_counts", "slice")
+    runs = bucketed(by_slice(combine(asked, np.add.reduceat, MEMORY * places, bits=bits)).withColumnRenamed("answers", "runs"), "run_counts", "slice")
     counted = slices.select("slice", "doc_ids", "held_out", "lengths", "places", "keys").join(by_slice(words).withColumnRenamed("answers", "words"), "slice").join(runs, "slice")
 
     def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Places of training texts by their state's size and count elsewhere, and those whose token is new there."""
         seen = np.zeros((2, MEMORY * _LEVELS), np.int64)
         for row in rows(batches):
-            _, states, follow = _counts(row)
+            _, states, follow = _counts(row, bits)
             used = np.repeat(~np.array(row["held_out"], bool), np.array(row["lengths"], np.int64)) & (states > 1)
             level = _level(states - 1) + np.arange(MEMORY)[:, None] * _LEVELS
             for line, chosen in zip(seen, (used, used & (follow == 1))):
@@ -174,7 +182,7 @@ def score_documents(docs: DataFrame, folds: int = 5, fold: int = 1) -> DataFrame
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows(batches):
-            single, states, follow = _counts(row)
+            single, states, follow = _counts(row, bits)
             lengths = np.array(row["lengths"], np.int64)
             first = np.cumsum(lengths) - lengths
             fail = np.where(states > 0, weights[_level(states) + np.arange(MEMORY)[:, None] * _LEVELS], 1.0)
