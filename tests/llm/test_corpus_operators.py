@@ -158,6 +158,29 @@ def test_items_are_found_in_long_texts(spark, docs, texts, empty):
     assert decontaminate.leaks(empty, items).count() == 0 == decontaminate.leaks(docs, items.limit(0)).count()
 
 
+def test_leaks_equal_a_plain_search(spark):
+    random.seed(4)
+    make = lambda n: random.choices([f"w{i}" for i in range(3000)], k=n)
+    texts = [make(random.randint(1, 300)) for _ in range(30)] + [make(7000), ["two", "words"], ["now", "two", "words"]]
+    items = [(k, texts[k][3:] if k % 3 else texts[k][:40] + make(k)) for k in range(20)] + [(20, texts[30][500:5600]), (21, ["two", "words"]), (21, texts[1]), (21, texts[1]), (None, texts[2])]
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in items:
+            own, found = shingles(item), len(shingles(item) & shingles(text))
+            if own and found >= 0.8 * len(own):
+                expected.add((doc_id, item_id, len(own), found))
+    docs = spark.createDataFrame([(i, " ".join(t), "", 0, "") for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    for block in (1_000_000, 2000):
+        rows = decontaminate.leaks(docs, benchmark, block=block).collect()
+        assert {(r.doc_id, r.item_id, r.n_shingles, r.n_found) for r in rows} == expected and len(rows) == len(expected)
+    assert {(30, 20), (31, 21)} <= {e[:2] for e in expected}
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark, empty):
     random.seed(1)
     follow = {w: random.sample(range(60), 3) for w in range(60)}
