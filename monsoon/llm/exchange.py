@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def unpacked(pieces: list[bytes]) -> np.ndarray:
     """A slice's answers from a ``combine`` with ``bits``."""
-    return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(piece, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for piece in pieces)])
+    return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(zstandard.decompress(piece), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for piece in pieces)])
 
 
 def _gaps(keys: bytes, bits: int) -> bytes:
@@ -56,21 +57,29 @@ def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.n
     or a little more; a part has about ``part_keys``. Returns rows of ``slice``, ``part``, ``answer`` (the
     combined value of each of the slice's keys in that part, in order) and
     ``distinct`` (keys of the part with a positive answer). With ``bits``, only
-    that many upper bits of a key may be set; keys then travel as gaps, which saves
-    bytes where slices hold very many, and ``unpacked`` reads the answers.
+    that many upper bits of a key may be set; keys then travel as gaps and everything
+    compressed, which saves memory and disk where slices hold very many, and
+    ``unpacked`` reads the answers.
     """
     parts = max(int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-keys // part_keys))
 
+    def pack(numbers: bytes) -> bytes:
+        return zstandard.compress(_planes(numbers), 1) if bits else _planes(numbers)
+
     def send(batches):
         for batch in batches:
             for number, keys, values in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "values"))):
                 held, cuts = cut_keys(np.frombuffer(keys, np.uint64), parts)
                 own = [keys[8 * a : 8 * b] for a, b in zip(cuts, cuts[1:])]
                 own = [_gaps(k, bits) for k in own] if bits else own
-                rows = [{"part": p, "slice": number, "keys": _planes(k), "values": _planes(values[8 * a : 8 * b])} for p, k, a, b in zip(held, own, cuts, cuts[1:])]
+                rows = [{"part": p, "slice": number, "keys": pack(k), "values": pack(values[8 * a : 8 * b])} for p, k, a, b in zip(held, own, cuts, cuts[1:])]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("values", pa.binary())]))
 
     def answer(table: pa.Table) -> pa.Table:
+        if bits:
+            for column in ("keys", "values"):
+                plain = pa.array([zstandard.decompress(piece.as_buffer()) for piece in table.column(column)], pa.binary())
+                table = table.set_column(table.schema.get_field_index(column), column, plain)
         keys, values = _numbers(table.column("keys"), np.uint64), _numbers(table.column("values"), np.int64)
         ends = np.cumsum([0, *(len(piece.as_buffer()) for piece in table.column("keys"))]).tolist()
         if bits:
@@ -83,7 +92,7 @@ def combine(slices: DataFrame, combiner: Callable[[np.ndarray, np.ndarray], np.n
         out = np.empty(len(keys), np.int64)
         out[order] = found[np.cumsum(new) - 1]
         data = out.tobytes()
-        answers = pa.array([_planes(data[a:b]) if bits else data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+        answers = pa.array([pack(data[a:b]) if bits else data[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
         distinct = pa.array(np.full(len(table), int((found > 0).sum())))
         return pa.table({"slice": table.column("slice"), "part": table.column("part"), "answer": answers, "distinct": distinct})
 
