@@ -627,3 +627,29 @@ SELECT context_segment, income_per_min,
        CASE WHEN income_per_min > 0 AND normal > 0 THEN greatest(1.0, 0.9 * normal / income_per_min) END AS required_multiplier
 FROM incomes, (SELECT max(income_per_min) AS normal FROM incomes WHERE context_segment = 'normal')
 """
+
+DRIVER_WORKDAYS_SQL = LAYERS_SQL + f"""
+, road AS (
+  SELECT DISTINCT id, createdAt, deliveredAt, shipper, hour_timestamp
+  FROM processed_orders JOIN (SELECT id, max(deliveredAt) AS deliveredAt FROM processed_orders GROUP BY id) USING (id, deliveredAt)
+  WHERE shipper IS NOT NULL AND deliveredAt > createdAt AND epoch_us(deliveredAt) - epoch_us(createdAt) <= 86400000000),
+marked AS (
+  SELECT *, coalesce(createdAt > max(deliveredAt) OVER (PARTITION BY shipper ORDER BY createdAt, deliveredAt, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TRUE) AS apart
+  FROM road),
+tours AS (
+  SELECT shipper, min(createdAt) AS a, max(deliveredAt) AS b
+  FROM (SELECT *, sum(apart::INT) OVER (PARTITION BY shipper ORDER BY createdAt, deliveredAt, id ROWS UNBOUNDED PRECEDING) AS tour FROM marked)
+  GROUP BY shipper, tour),
+hours AS (
+  SELECT shipper, a, b, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_timestamp FROM tours),
+busy AS (
+  SELECT shipper, hour_timestamp::DATE AS work_date, sum(us) / 6e7 AS busy_min, sum(CASE WHEN has_flood = 1 THEN us ELSE 0 END) / 6e7 AS flooded_busy_min
+  FROM (SELECT *, epoch_us(least(b, hour_timestamp + INTERVAL 1 HOUR)) - epoch_us(greatest(a, hour_timestamp)) AS us FROM hours)
+  LEFT JOIN flood_hourly USING (hour_timestamp) GROUP BY ALL),
+delivered AS (
+  SELECT shipper, deliveredAt::DATE AS work_date, count(*) AS trips, sum(coalesce(delivery_fee_avg_vnd, 0)) AS income
+  FROM road LEFT JOIN ({_HOURLY_SELECT}) USING (hour_timestamp) GROUP BY ALL)
+SELECT shipper, work_date, coalesce(trips, 0) AS trips, coalesce(busy_min, 0) AS busy_min, coalesce(flooded_busy_min, 0) AS flooded_busy_min,
+       coalesce(income, 0)::DOUBLE AS income_vnd, CASE WHEN busy_min > 0 THEN coalesce(income, 0) / busy_min END AS income_per_busy_min
+FROM busy FULL JOIN delivered USING (shipper, work_date)
+"""

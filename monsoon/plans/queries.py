@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 import os
 
 from monsoon import config
-from monsoon.operators import detours, feeds, flood as fl, impact, quality as Q, reports as R, routes
+from monsoon.operators import detours, feeds, flood as fl, impact, quality as Q, reports as R, routes, workdays
 from monsoon.plans import batch_jobs, daily, layers
 from monsoon.sources.current import publish
 from monsoon.schemas import CSV_FEEDS
@@ -215,6 +215,13 @@ def flood_prone_area_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.flood_prone_area_lateness(layers.features(spark, data_dir), fl.catalog_cells(catalog))
 
 
+def driver_workdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, time on the road and income per driver and local day."""
+    return workdays.driver_workdays(
+        layers.processed_orders(spark, data_dir), layers.flood_hourly(spark, data_dir), hourly_context(spark, data_dir)
+    )
+
+
 # Orders and floods on the map.
 
 def local_flood_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

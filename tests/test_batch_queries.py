@@ -57,6 +57,7 @@ CASES = [
     ("rainy_day_incentives", X.RAINY_DAY_INCENTIVES_SQL, False),
     ("local_flood_lateness", X.LOCAL_FLOOD_LATENESS_SQL, False),
     ("route_feature_store", X.ROUTE_FEATURE_STORE_SQL, False),
+    ("driver_workdays", X.DRIVER_WORKDAYS_SQL, False),
     ("live_flood_heatmap", X.LIVE_FLOOD_HEATMAP_SQL, False),
 ]
 
@@ -68,7 +69,7 @@ def test_small(spark, small, name, sql, ordered):
 
 MEDIUM = ["build_final_features", "compound_risk", "income_penalty", "route_summary", "validate_orders",
           "flatten_weather_responses", "shipper_income_by_context", "hourly_context",
-          "local_flood_lateness", "route_feature_store"]
+          "local_flood_lateness", "route_feature_store", "driver_workdays"]
 
 
 @pytest.mark.parametrize("name", MEDIUM)
