@@ -32,7 +32,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, least_share:
     the difference of log10 probabilities per byte. The limit between the two is
     calibrated on the fifth of the ruled addresses that the models don't see: the
     score, in steps of 1 / ``steps``, at which the shares of wrongly allowed and
-    wrongly blocked ones are least in sum. A missing address has host and path
+    wrongly blocked ones are least in sum, midway to the next score seen. A missing address has host and path
     empty and score 0. Without ruled addresses of both kinds, all others pass.
     """
     share_package(pages.sparkSession)
@@ -67,9 +67,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], order: int = 5, least_share:
     if allow and block:
         wrong, least = 1.0, 1.0  # nothing is blocked yet: all that should be are wrong
         limit = rows[0]["step"]
-        for r in rows:
+        for r, above in zip(rows, [*rows[1:], rows[-1]]):
             wrong += r["allow"] / allow - r["block"] / block
             if wrong < least:
-                limit, least = r["step"] + 1, wrong
+                limit, least = max(r["step"] + 1, (r["step"] + 1 + above["step"]) // 2), wrong
     by_score = F.lit("allow") if limit is None else F.when(F.col("score") * steps >= limit, "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruling", by_score).alias("verdict"), "score")
