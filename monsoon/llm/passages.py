@@ -140,7 +140,8 @@ def _begin_earlier(docs: np.ndarray, lengths: np.ndarray, anchors: np.ndarray, d
         place = np.cumsum(own + 1) - own - 1
         text[place + own] = 1
         text[ragged(place, own)] = data[ragged(starts[at][several], own)].astype(np.int16) + 2
-        order = suffix_array(text, length)
+        # Common prefixes are only right in the complete order, also where texts repeat themselves for long.
+        order = suffix_array(text, len(text))
         shared = common_prefixes(text, order)[order] >= length
         holder = np.repeat(np.append(first[several], _NO_ID), np.append(own + 1, 1))[order]
         groups = np.flatnonzero(~shared)

@@ -118,7 +118,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each place in ``text``, how many symbols its suffix shares with the one before it in ``order``.
 
-    Prefixes end at a 0 or 1, so a text may hold several parts. A place whose left neighbour continues the match of the
+    ``order`` must be complete: suffixes may not be tied at a depth. Prefixes end at a 0 or 1, so a text may hold several parts. A place whose left neighbour continues the match of the
     pair one place to the left shares one symbol less than that pair; only the
     others are compared symbol by symbol.
     """

@@ -105,6 +105,24 @@ def test_repeated_passages_go_byte_by_byte(docs, texts, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_passages_of_texts_that_repeat_themselves():
+    """Invented texts of a short pattern over and over, which some texts take up from others and break off."""
+    draw, found, seen, expected = random.Random(3), [], set(), []
+    for group in range(80):
+        for number in range(4):
+            text = bytes(draw.choices(range(33 + group, 37 + group), k=draw.randint(2, 9))) * draw.randint(30, 200)
+            if number:
+                other = draw.choice(found[-number:])
+                text = text[: draw.randrange(len(text))] + other[draw.randrange(len(other)) :] + text[:60]
+            strings = [text[k : k + 50] for k in range(len(text) - 49)]
+            expected += [string in seen for string in strings]
+            seen |= set(strings)
+            found.append(text)
+    lengths = np.array([len(t) for t in found])
+    earlier = passages._begin_earlier(np.arange(len(found)), lengths, np.zeros(len(found), np.int64), np.frombuffer(b"".join(found), np.uint8), 50)
+    assert earlier.tolist() == expected
+
+
 def test_suffixes_are_in_order():
     random.seed(5)
     for size in (1, 2, 3, 40, 300):
