@@ -57,6 +57,17 @@ def test_routes_equal_all_pairs_search(spark, roads):
     assert rows["far"].from_node == 0 and rows["nowhere"].from_node is rows["unknown"].safe_m is None
 
 
+def test_few_crossings_are_compared_with_an_order(spark):
+    """An invented dense grid: the nearest crossing is found among those around it, not among all within a mile."""
+    places = [(10 * a + b, 10.7 + 0.005 * a, 106.6 + 0.005 * b) for a in range(10) for b in range(10)]
+    edges = spark.createDataFrame([(i, *here, *there, "Elm", 550.0) for i, (here, there) in enumerate(zip(places, places[1:]))], "edge_id long, from_node long, from_lat double, from_lng double, to_node long, to_lat double, to_lng double, street_name string, length_m double")
+    orders = spark.createDataFrame([(node, lat + 0.001, lng - 0.001) for node, lat, lng in places], "id long, y double, x double")
+    placed = detours.with_crossing(orders, edges, "y", "x", "crossing")
+    assert all(row.id == row.crossing for row in placed.collect())
+    listed = detours.crossings_by_cell(edges, detours.SNAP_METRES[0], "near")
+    assert listed.selectExpr("max(size(near))").first()[0] <= 16
+
+
 def test_one_pair_of_areas_opens_its_own_files(spark, medium, tmp_path):
     from monsoon.plans import layers
 
