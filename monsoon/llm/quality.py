@@ -14,11 +14,15 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monsoon.llm.storage import saved
 from monsoon.llm.text_columns import shingle_hashes, words
 
 #: Weights and scores are in units of 1 / SCALE nats.
 SCALE = 10_000
 
+#: Trusted documents are dealt over so many parts, each of which is scored by what the others teach.
+PARTS = 5
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -34,46 +38,62 @@ def _buckets(words: Column, count: int) -> Column:
     return F.transform(hashes, lambda h: F.pmod(h, F.lit(count)).cast("int"))
 
 
-def _score(words: Column, weights: tuple[int, ...]) -> Column:
-    """Mean weight of the document's words and pairs, rounded down; 0 without words."""
+def _score(words: Column, weights: tuple[int, ...], buckets: int, part: Column) -> Column:
+    """Mean weight of the document's words and pairs, rounded down; 0 without words.
+
+    ``weights`` may hold several sets of ``buckets`` weights, of which ``part`` names the document's.
+    """
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<bigint>")
-    total = F.aggregate(_buckets(words, len(weights)), F.lit(0).cast("bigint"), lambda a, b: a + F.get(table, b))
+    total = F.aggregate(_buckets(words, buckets), F.lit(0).cast("bigint"), lambda a, b: a + F.get(table, b + part * buckets))
     return F.when(F.size(words) > 0, F.floor(total / (2 * F.size(words) - 1))).otherwise(F.lit(0).cast("bigint"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, buckets: int = 8192, trusted: int = 100_000, kept_share: float = 0.99) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, buckets: int = 8192, kept_share: float = 0.99) -> QualityModel:
     """Learn bucket weights and the threshold.
 
-    Trusted documents are those that ``labels`` marks with quality 1 and not as
-    toxic: all of them, or the ``trusted`` ones with the smallest hash of their
-    id. Four fifths of them give the weights, with raw counts that cover every
-    document. The threshold is the score that ``kept_share`` of the last fifth
-    reach: texts that gave weights score higher than new ones. Documents that the
-    text rules reject don't count there, as short texts have the most extreme
-    scores. Without trusted documents for the threshold it keeps all.
+    Trusted documents are all those that ``labels`` marks with quality 1 and not as
+    toxic. Their counts and those of every document give the weights. The threshold
+    is the score that ``kept_share`` of the trusted documents reach. As texts that
+    gave weights score higher than new ones, each of them is scored there by weights
+    from the other parts of ``PARTS``. Documents that the text rules reject don't
+    count for the threshold, as short texts have the most extreme scores. Without
+    trusted documents it keeps all.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted)
-    good = good.withColumn("good", F.when(F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) > 0, 1))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("words"))
-    # At most ``trusted`` ids go to the executors, and one row per bucket comes back.
-    marked = texts.join(F.broadcast(good), "doc_id", "left").select("good", F.explode(_buckets(F.col("words"), buckets)).alias("bucket"))
-    rows = marked.groupBy("bucket").agg(F.count("*").alias("all"), F.count("good").alias("good")).collect()
-    every, fine = sum(r["all"] for r in rows), sum(r["good"] for r in rows)
-    weights = [0] * buckets
-    if fine:
-        for r in rows:
-            weights[r["bucket"]] = round(SCALE * (log((r["good"] + 1) / (fine + buckets)) - log((r["all"] + 1) / (every + buckets))))
-    new = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(good.where("good is null")), "doc_id")
-    scores = judged(new, QualityModel(tuple(weights), 0)).groupBy("score").agg(F.count_if(~F.col("base_failed")).alias("count"))
+    good = good.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(PARTS)).cast("int"))
+    # Their ids are written first: Spark then knows whether to send them to the texts or
+    # to deal out both sides, which moves the texts once.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    trusted = saved(texts.join(saved(good, "trusted_ids"), "doc_id"), "trusted_texts")
+
+    def counts(texts: DataFrame, *keys: str) -> dict:
+        """How often each bucket occurs, by ``keys`` and bucket."""
+        found = texts.select(*keys, words(F.col("text")).alias("words")).select(*keys, F.explode(_buckets(F.col("words"), buckets)).alias("bucket"))
+        return {tuple(row[:-1]): row[-1] for row in found.groupBy(*keys, "bucket").count().collect()}
+
+    held, by_part = {bucket: n for (bucket,), n in counts(texts).items()}, counts(trusted, "part")
+    every, fine = sum(held.values()), [sum(by_part.get((k, b), 0) for b in held) for k in range(PARTS)]
+    if not sum(fine):
+        return QualityModel((0,) * buckets, 0)
+
+    def weights(parts: list[int]) -> tuple[int, ...]:
+        found, total = [0] * buckets, sum(fine[k] for k in parts)
+        for bucket, n in held.items():
+            own = sum(by_part.get((k, bucket), 0) for k in parts)
+            found[bucket] = round(SCALE * (log((own + 1) / (total + buckets)) - log((n + 1) / (every + buckets))))
+        return tuple(found)
+
+    others = [weights([k for k in range(PARTS) if k != part]) for part in range(PARTS)]
+    scored = _scored(trusted, sum(others, ()), buckets, F.col("row.part"))
     # One row per distinct score, a whole number within the range of the weights.
-    counts = [r for r in scores.orderBy("score").collect() if r["count"]] if fine else []
-    allowed, threshold = (1 - kept_share) * sum(r["count"] for r in counts), min(weights)
-    for r in counts:
+    scores = [r for r in scored.groupBy("score").agg(F.count_if(~F.col("base_failed")).alias("count")).orderBy("score").collect() if r["count"]]
+    model = weights(list(range(PARTS)))
+    allowed, threshold = (1 - kept_share) * sum(r["count"] for r in scores), min(model)
+    for r in scores:
         threshold, allowed = r["score"], allowed - r["count"]
         if allowed < 0:
             break
-    return QualityModel(tuple(weights), threshold)
+    return QualityModel(model, threshold)
 
 
 def _repeated_words(places: Column) -> Column:
@@ -93,6 +113,14 @@ def judged(docs: DataFrame, model: QualityModel) -> DataFrame:
     words that occur twice or more. ``kept``: the rules passed and the score
     reaches the model's threshold. A missing text counts as one without words.
     """
+    # The partition number keeps Spark from moving a filter on ``kept`` down to the
+    # scan, where it would take every text apart once for each mention.
+    kept = ~F.col("base_failed") & (F.col("score") >= model.threshold) & (F.spark_partition_id() >= 0)
+    return _scored(docs, model.weights, len(model.weights), F.lit(0)).withColumn("kept", kept)
+
+
+def _scored(docs: DataFrame, weights: tuple[int, ...], buckets: int, part: Column) -> DataFrame:
+    """The columns of ``judged`` but ``kept``, with the weights of each document's ``part``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     runs = shingle_hashes(F.col("words"), 3)
@@ -108,10 +136,7 @@ def judged(docs: DataFrame, model: QualityModel) -> DataFrame:
             F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("places")).alias("n_repeat_words"),
-            _score(F.col("words"), model.weights).alias("score"),
+            _score(F.col("words"), weights, buckets, part).alias("score"),
         )
         .withColumn("base_failed", (n_words < 50) | (100 * repeated > 50 * n_words))
-        # The partition number keeps Spark from moving a filter on ``kept`` down to the
-        # scan, where it would take every text apart once for each mention.
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= model.threshold) & (F.spark_partition_id() >= 0))
     )

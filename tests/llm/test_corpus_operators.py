@@ -158,6 +158,15 @@ def test_quality_rules_keep_clean_texts(spark, docs, empty):
     assert quality.judged(empty, quality.fit(empty, labels)).count() == 0
 
 
+def test_every_trusted_text_counts(spark):
+    """Invented texts, each with a word of its own that only this text can give a weight."""
+    docs = spark.createDataFrame([(i, f"own{i} " * 60, "", 0, "") for i in range(30)], DOCS)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    model = quality.fit(docs, labels, buckets=1 << 16)
+    scores = {r["row"].doc_id: r.score for r in quality.judged(docs, model).collect()}
+    assert min(scores[i] for i in range(20)) > 0 > max(scores[i] for i in range(20, 30))
+
+
 def test_short_trusted_texts_do_not_let_bad_ones_pass(spark):
     random.seed(3)
     make = lambda kind, n: " ".join(random.choices([f"{kind}{i}" for i in range(50)], k=n))
