@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,9 @@ def alike(a: bytes, b: bytes, similarity: float) -> bool:
         units = [a.decode("utf-8", "replace"), b.decode("utf-8", "replace")]
     a, b = units
     allowed = (1 - similarity) * max(len(a), len(b)) + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    if abs(len(a) - len(b)) > allowed or len(a) - sum(map(set(b).__contains__, a)) > allowed:
+        return False  # every unit that b lacks is an edit
+    return edit_distance(a, b) <= allowed
 
 
 def _line_fingerprints(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -96,14 +98,72 @@ def line_occurrences(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(lines, "doc_id long, version long, line int, key long, fingerprint long")
 
 
-def _new_pairs(nodes: np.ndarray, values: np.ndarray, sizes: np.ndarray, choices: np.ndarray, masks: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Close pairs of each group, each pair only under the first mask that it agrees under."""
-    choice = np.repeat(choices, sizes)
-    for i, j in close_pairs(values, sizes, radius):
-        first = np.argmax((values[i] ^ values[j])[:, None] & masks == 0, axis=1)
-        own = first == choice[i]
-        if own.any():
-            yield i[own], j[own]
+def _close_members(choices: np.ndarray, sizes: np.ndarray, values: np.ndarray, masks: np.ndarray, radius: int) -> np.ndarray:
+    """Places of the members with a partner in their group that they agree with under no earlier mask.
+
+    ``sizes`` are those of the groups, whose fingerprints ``values`` holds end to
+    end. Equal fingerprints are compared once, however many lines have them.
+    """
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((values, group))
+    first = np.flatnonzero(np.diff(group[order], prepend=-1).astype(bool) | (values[order] != np.roll(values[order], 1)))
+    copies, group, values = np.diff(np.append(first, len(order))), group[order[first]], values[order[first]]
+    wanted = (copies > 1) & (choices[group] == 0)
+    distinct = np.bincount(group, minlength=len(sizes))
+    largest_first = np.argsort(-distinct[group], kind="stable")
+    group, values = group[largest_first], values[largest_first]
+    for i, j in close_pairs(values, -np.sort(-distinct), radius):
+        own = np.argmax((values[i] ^ values[j])[:, None] & masks == 0, axis=1) == choices[group[i]]
+        wanted[largest_first[i[own]]] = wanted[largest_first[j[own]]] = True
+    return order[np.repeat(wanted, copies)]
+
+
+def _unit_counts(lines: Iterable[Sequence]) -> np.ndarray:
+    """How many units of each of 64 kinds, told apart by hash, every line has."""
+    return np.array([np.bincount(np.fromiter(map(hash, line), np.int64, len(line)) & 63, minlength=64) for line in lines], np.int32)
+
+
+def _possibly_alike(texts: Sequence[bytes], similarity: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that keeps those of many lines that may be alike to a given one.
+
+    Two lines are at least as many edits apart as one has units that the other lacks.
+    """
+    short = np.array([text.count(b" ") < LONG_LINE for text in texts])
+    words = _unit_counts(text.split(b" ") for text in texts)
+    characters = _unit_counts(text.decode("utf-8", "replace") if few else "" for text, few in zip(texts, short))
+    units = np.stack([words, characters])
+    lengths = units.sum(axis=2)
+
+    def keep(line: int, others: np.ndarray) -> np.ndarray:
+        kind = (short[others] & short[line]).astype(int)
+        longer, shorter = (choose(lengths[kind, others], lengths[kind, line]) for choose in (np.maximum, np.minimum))
+        lacking = np.maximum(units[kind, others], units[kind, line]).sum(axis=1) - shorter
+        return others[lacking <= (1 - similarity) * longer + 1e-9]
+
+    return keep
+
+
+def linked_lines(texts: Sequence[bytes], values: np.ndarray, earlier: np.ndarray, radius: int, similarity: float) -> np.ndarray:
+    """For each line of a group, the place of one that stands for all lines it is linked to.
+
+    Pairs that agree under one of the ``earlier`` masks are left to that mask's
+    group. A pair that other lines join already needs no comparison.
+    """
+    label, possible = np.arange(len(texts)), None
+    for i in range(len(texts) - 1):
+        others = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
+        differing = values[others] ^ values[i]
+        near = np.bitwise_count(differing) <= radius
+        for mask in earlier:
+            near &= differing & mask != 0
+        others = others[near]
+        if len(others) > 16:  # counting units costs more than a few comparisons
+            possible = possible or _possibly_alike(texts, similarity)
+            others = possible(i, others)
+        for other in others.tolist():
+            if label[other] != label[i] and alike(texts[i], texts[other], similarity):
+                label[label == label[other]] = label[i]
+    return label
 
 
 def similar_lines(docs: DataFrame, similarity: float = 0.8, radius: int = 3) -> DataFrame:
@@ -122,43 +182,27 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, radius: int = 3) ->
     shared = shared_parts(5, radius)
     masks = np.array(shared, np.uint64)
 
-    def in_order(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-        sizes = batch.column("members").value_lengths().to_numpy()
-        order = np.argsort(-sizes, kind="stable")
-        return order, batch.column("members").take(pa.array(order)).flatten(), sizes[order]
-
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Members with a partner to be compared with, in the group that has both."""
         for batch in batches:
-            order, members, sizes = in_order(batch)
-            nodes, values = members.field("node").to_numpy(), members.field("fingerprint").to_numpy().view(np.uint64)
-            wanted = np.zeros(len(nodes), bool)
-            for i, j in _new_pairs(nodes, values, sizes, batch.column("choice").to_numpy()[order], masks, radius):
-                wanted[i] = wanted[j] = True
-            group = pa.array(np.repeat(order, sizes)[wanted])
-            columns = [batch.column("choice").take(group), batch.column("rest").take(group), pa.array(nodes[wanted]), pa.array(values[wanted].view(np.int64))]
+            members, sizes = batch.column("members").flatten(), batch.column("members").value_lengths().to_numpy()
+            values = members.field("fingerprint").to_numpy().view(np.uint64)
+            wanted = _close_members(batch.column("choice").to_numpy(), sizes, values, masks, radius)
+            group, wanted = pa.array(np.repeat(np.arange(len(sizes)), sizes)[wanted]), pa.array(wanted)
+            columns = [batch.column("choice").take(group), batch.column("rest").take(group), *(members.field(name).take(wanted) for name in ("node", "fingerprint"))]
             yield pa.RecordBatch.from_arrays(columns, ["choice", "rest", "node", "fingerprint"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between lines that are alike; a pair that others join already needs no comparison."""
+        """Links between lines that are alike."""
         for batch in batches:
-            order, members, sizes = in_order(batch)
+            members, sizes = batch.column("members").flatten(), batch.column("members").value_lengths().to_numpy()
             nodes, values = members.field("node").to_numpy(), members.field("fingerprint").to_numpy().view(np.uint64)
-            texts, top = members.field("text"), list(range(len(nodes)))
-
-            def find(x: int) -> int:
-                while top[x] != x:
-                    top[x] = top[top[x]]
-                    x = top[x]
-                return x
-
-            for left, right in _new_pairs(nodes, values, sizes, batch.column("choice").to_numpy()[order], masks, radius):
-                for i, j in zip(left.tolist(), right.tolist()):
-                    a, b = find(i), find(j)
-                    if a != b and alike(texts[i].as_py(), texts[j].as_py(), similarity):
-                        top[b] = a
-            linked = np.array([find(x) for x in range(len(nodes))], int)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[linked] if len(nodes) else nodes)], ["a", "b"])
+            linked, start = np.empty(len(nodes), np.int64), 0
+            for choice, size in zip(batch.column("choice").to_pylist(), sizes.tolist()):
+                own = slice(start, start + size)
+                linked[own] = start + linked_lines(members.field("text")[own].to_pylist(), values[own], masks[:choice], radius, similarity)
+                start += size
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[linked])], ["a", "b"])
 
     candidates = saved(candidate_groups(distinct_lines.select("node", "fingerprint"), shared).mapInArrow(close, "choice int, rest long, node long, fingerprint long"), "close_lines")
     wanted = candidates.select("node").distinct().join(distinct_lines.select("node", "first.*"), "node")

@@ -5,6 +5,7 @@ import os
 import random
 import tempfile
 from collections import Counter
+from itertools import combinations
 from math import log2, log10
 from zlib import crc32
 
@@ -149,6 +150,28 @@ def test_like_lines_that_each_occur_once_keep_the_first(spark, step):
     assert {(r.doc_id, r.kept_doc_id) for r in lines.similar_lines(docs).collect()} == {(1, 0), (3, 2), (4, 2)}
 
 
+@pytest.mark.parametrize("n_words", [6, 40])
+def test_lines_that_share_a_long_word_need_few_comparisons(monkeypatch, n_words):
+    random.seed(3)
+    word = lambda: "".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randint(2, 9)))
+    texts = [["anextraordinarilylongword"] + [word() for _ in range(n_words)] for _ in range(150)]
+    texts += [[*t[:3], word(), *t[4:]] for t in texts[:50]]
+    texts = [" ".join(t).encode() for t in texts]
+    values, masks = np.array([random.choice([0, 0, 1, 1 << 63, 15]) for _ in texts], np.uint64), np.array(simhash.shared_parts(5, 3), np.uint64)
+    for choice in (0, 4, 9):
+        expected = list(range(len(texts)))
+        for i, j in combinations(range(len(texts)), 2):
+            differing = int(values[i] ^ values[j])
+            if differing.bit_count() <= 3 and all(differing & int(m) for m in masks[:choice]) and lines.alike(texts[i], texts[j], 0.8):
+                expected = [expected[i] if e == expected[j] else e for e in expected]
+        compared, distance = [], lines.edit_distance
+        with monkeypatch.context() as patch:
+            patch.setattr(lines, "edit_distance", lambda a, b: compared.append(1) or distance(a, b))
+            found = lines.linked_lines(texts, values, masks[:choice], 3, 0.8).tolist()
+        assert len(set(zip(found, expected))) == len(set(found)) == len(set(expected))
+        assert n_words == 6 or len(compared) <= len(texts)
+
+
 def test_quality_rules_keep_clean_texts(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(10, 50)], "doc_id long, quality int, toxic int")
     model = quality.fit(docs, labels)
